@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flightops.functions import hash_below
 from flightops.operators.prepare import TRAINING_COLUMNS, drop_incomplete
-from flightops.sources.prepared_csv import parse_prepared_lines
+from flightops.sources.prepared_csv import PREPARED_ROWS_SQL, parse_prepared_lines
 
 SPLIT_PREFIX = "split:42:"
 TEST_FRACTION = 0.25
@@ -38,3 +38,14 @@ def with_split(df: DataFrame, prefix: str = SPLIT_PREFIX, fraction: float = TEST
 def train_test_split(clean: DataFrame) -> DataFrame:
     """One row per clean row: its identity and whether it is a test row."""
     return with_split(clean).select(*ROW_KEY, "is_test")
+
+
+# Reference statements in DuckDB's SQL dialect over a view named ``training_csv``, for testing.
+CLEAN_ROWS_SQL = f"""
+SELECT *, CAST('0x' || substr(md5('split:42:' || file_name || '|' || CAST(line_no AS VARCHAR)), 1, 8)
+              AS BIGINT) < 1073741824 AS is_test
+FROM ({PREPARED_ROWS_SQL})
+WHERE {" AND ".join(f"{c} IS NOT NULL" for c in TRAINING_COLUMNS)}
+"""
+
+TRAIN_TEST_SPLIT_SQL = f"SELECT file_name, line_no, is_test FROM ({CLEAN_ROWS_SQL})"

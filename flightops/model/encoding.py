@@ -14,6 +14,8 @@ from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightops.model.dataset import CLEAN_ROWS_SQL
+
 CATEGORICAL = ("uniquecarrier", "origin", "dest")
 NUMERIC = ("week", "hour")
 
@@ -132,3 +134,52 @@ def sparse_features(clean: DataFrame, encoding: CategoryEncoding, keys: tuple[st
         .where(F.col("value") != 0)
         .select(*keys, F.col("slot").cast("int"), "value")
     )
+
+
+# Reference statements in DuckDB's SQL dialect over a view named ``training_csv``, for testing.
+def _category_index_sql(clean_sql: str) -> str:
+    return f"""
+WITH codes AS (
+  SELECT DISTINCT 'uniquecarrier' AS feature, uniquecarrier AS code FROM ({clean_sql})
+  UNION SELECT DISTINCT 'origin', origin FROM ({clean_sql})
+  UNION SELECT DISTINCT 'dest', dest FROM ({clean_sql})
+), ranked AS (
+  SELECT feature, code,
+         CAST(row_number() OVER (PARTITION BY feature ORDER BY code) - 1 AS INTEGER) AS index,
+         CASE feature WHEN 'uniquecarrier' THEN 0 WHEN 'origin' THEN 1 ELSE 2 END AS block
+  FROM codes
+), sized AS (
+  SELECT block, count(*) AS size FROM ranked GROUP BY block
+)
+SELECT feature, code, index,
+       CAST(index + coalesce((SELECT sum(size) FROM sized s WHERE s.block < r.block), 0) AS INTEGER) AS slot
+FROM ranked r
+UNION ALL
+SELECT 'week', NULL, 0, CAST((SELECT count(*) FROM ranked) AS INTEGER)
+UNION ALL
+SELECT 'hour', NULL, 0, CAST((SELECT count(*) FROM ranked) + 1 AS INTEGER)
+ORDER BY slot
+"""
+
+
+def _feature_vectors_sql(clean_sql: str) -> str:
+    index_sql = _category_index_sql(clean_sql)
+    return f"""
+WITH idx AS ({index_sql}), c AS ({clean_sql})
+SELECT * FROM (
+  SELECT c.file_name, c.line_no, i.slot, 1.0::DOUBLE AS value
+  FROM c JOIN idx i ON i.feature = 'uniquecarrier' AND i.code = c.uniquecarrier
+  UNION ALL
+  SELECT c.file_name, c.line_no, i.slot, 1.0::DOUBLE FROM c JOIN idx i ON i.feature = 'origin' AND i.code = c.origin
+  UNION ALL
+  SELECT c.file_name, c.line_no, i.slot, 1.0::DOUBLE FROM c JOIN idx i ON i.feature = 'dest' AND i.code = c.dest
+  UNION ALL
+  SELECT c.file_name, c.line_no, i.slot, CAST(c.week AS DOUBLE) FROM c JOIN idx i ON i.feature = 'week'
+  UNION ALL
+  SELECT c.file_name, c.line_no, i.slot, CAST(c.hour AS DOUBLE) FROM c JOIN idx i ON i.feature = 'hour'
+) WHERE value <> 0
+"""
+
+
+CATEGORY_INDEX_SQL = _category_index_sql(CLEAN_ROWS_SQL)
+FEATURE_VECTORS_SQL = _feature_vectors_sql(CLEAN_ROWS_SQL)

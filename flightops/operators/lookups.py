@@ -93,3 +93,32 @@ def unmatched_codes(flights: DataFrame, carriers: DataFrame, airports: DataFrame
         airports.select(F.col("iata").alias("code")), "code", "left_anti"
     ).select(F.lit("airport").alias("kind"), "code", "flights")
     return carrier_missing.unionByName(airport_missing).orderBy("kind", "code")
+
+
+# Reference statements in DuckDB's SQL dialect over views ``flights``, ``carriers`` and
+# ``airports``, for testing.
+LOOKUP_NAMES_SQL = """
+SELECT f.year, f.month, f.dayofmonth, f.uniquecarrier, f.flightnum, f.origin, f.dest,
+       c.description AS carrier_name, o.airport AS origin_name, d.airport AS dest_name
+FROM flights f
+LEFT JOIN carriers c ON c.code = f.uniquecarrier
+LEFT JOIN airports o ON o.iata = f.origin
+LEFT JOIN airports d ON d.iata = f.dest
+"""
+
+UNMATCHED_CODES_SQL = """
+SELECT 'carrier' AS kind, uniquecarrier AS code, CAST(count(*) AS BIGINT) AS flights
+FROM flights
+WHERE uniquecarrier IS NOT NULL AND uniquecarrier NOT IN (SELECT code FROM carriers)
+GROUP BY uniquecarrier
+UNION ALL
+SELECT 'airport', code, CAST(count(*) AS BIGINT)
+FROM (
+  SELECT origin AS code FROM flights WHERE origin IS NOT NULL
+  UNION ALL
+  SELECT dest FROM flights WHERE dest IS NOT NULL AND (origin IS NULL OR dest <> origin)
+)
+WHERE code NOT IN (SELECT iata FROM airports)
+GROUP BY code
+ORDER BY kind, code
+"""

@@ -130,3 +130,59 @@ def build_requests(df: DataFrame) -> DataFrame:
     return out.withColumn(
         "request", F.when(F.col("feature").isNotNull(), F.to_json(F.struct("feature")))
     )
+
+
+# Reference statements in DuckDB's SQL dialect over a view named ``flights``, for testing.
+_SQL_DATE = "try(make_date(year, month, dayofmonth))"
+_SQL_TEXT_HOUR = (
+    "CAST(substr(CASE WHEN length(CAST(crsdeptime AS VARCHAR)) = 4 "
+    "THEN CAST(crsdeptime AS VARCHAR) ELSE '0' || CAST(crsdeptime AS VARCHAR) END, 1, 2) AS INTEGER)"
+)
+_SQL_KEY = (
+    "concat_ws('|', coalesce(CAST(year AS VARCHAR), ''), coalesce(CAST(month AS VARCHAR), ''), "
+    "coalesce(CAST(dayofmonth AS VARCHAR), ''), coalesce(uniquecarrier, ''), "
+    "coalesce(CAST(flightnum AS VARCHAR), ''), coalesce(origin, ''), coalesce(dest, ''), "
+    "coalesce(CAST(crsdeptime AS VARCHAR), ''))"
+)
+
+TRAINING_SET_SQL = f"""
+SELECT {_SQL_DATE} AS fl_date, uniquecarrier, flightnum, origin, dest, crsdeptime, crsarrtime,
+       cancelled, crselapsedtime, distance, {_SQL_TEXT_HOUR} AS hour,
+       CAST(weekofyear({_SQL_DATE}) AS INTEGER) AS week
+FROM flights
+WHERE cancelled = 1
+   OR (cancelled = 0 AND CAST('0x' || substr(md5('sample:3:' || {_SQL_KEY}), 1, 8) AS BIGINT) < 128849018)
+"""
+
+DROP_INCOMPLETE_SQL = f"""
+SELECT * FROM ({TRAINING_SET_SQL})
+WHERE fl_date IS NOT NULL AND uniquecarrier IS NOT NULL AND flightnum IS NOT NULL
+  AND origin IS NOT NULL AND dest IS NOT NULL AND crsdeptime IS NOT NULL
+  AND crsarrtime IS NOT NULL AND cancelled IS NOT NULL AND crselapsedtime IS NOT NULL
+  AND distance IS NOT NULL AND hour IS NOT NULL AND week IS NOT NULL
+"""
+
+DEPARTURE_HOUR_SQL = f"""
+SELECT crsdeptime, {_SQL_TEXT_HOUR} AS hour, CAST(count(*) AS BIGINT) AS flights
+FROM flights GROUP BY crsdeptime ORDER BY crsdeptime NULLS FIRST
+"""
+
+DEPARTURE_HOUR_CLOCK_SQL = """
+SELECT crsdeptime, CAST((crsdeptime // 100) % 24 AS INTEGER) AS hour, CAST(count(*) AS BIGINT) AS flights
+FROM flights GROUP BY crsdeptime ORDER BY crsdeptime NULLS FIRST
+"""
+
+CALENDAR_FEATURES_SQL = f"""
+SELECT year, month, dayofmonth, {_SQL_DATE} AS fl_date,
+       CAST(weekofyear({_SQL_DATE}) AS INTEGER) AS week, CAST(count(*) AS BIGINT) AS flights
+FROM flights GROUP BY year, month, dayofmonth ORDER BY year, month, dayofmonth
+"""
+
+BUILD_REQUESTS_SQL = f"""
+SELECT uniquecarrier, origin, dest, week, hour,
+       uniquecarrier || ',' || origin || ',' || dest || ',' || CAST(week AS VARCHAR) || ','
+         || CAST(hour AS VARCHAR) AS feature,
+       '{{"feature":"' || uniquecarrier || ',' || origin || ',' || dest || ',' || CAST(week AS VARCHAR)
+         || ',' || CAST(hour AS VARCHAR) || '"}}' AS request
+FROM ({TRAINING_SET_SQL})
+"""

@@ -153,3 +153,57 @@ def flight_quality_check(df: DataFrame, label: str = LABEL) -> DataFrame:
     )
     repeated = extra.select(F.lit("repeated_row").alias("issue"), "rows")
     return row_issues.unionByName(repeated)
+
+
+# Reference statements in DuckDB's SQL dialect over a view named ``flights``, for testing.
+# Columns of the flight table as delivered, in table order.
+FLIGHT_TABLE_COLUMNS = (
+    "year", "month", "dayofmonth", "dayofweek", "deptime", "crsdeptime", "arrtime",
+    "crsarrtime", "uniquecarrier", "flightnum", "tailnum", "actualelapsedtime",
+    "crselapsedtime", "airtime", "arrdelay", "depdelay", "origin", "dest", "distance",
+    "taxiin", "taxiout", "cancelled", "cancellationcode", "diverted", "carrierdelay",
+    "weatherdelay", "nasdelay", "securitydelay", "lateaircraftdelay",
+)
+_SQL_DATED = "(SELECT *, try(make_date(year, month, dayofmonth)) AS fl_date FROM flights)"
+
+NULL_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, "
+    f"CAST(count(*) FILTER (WHERE cancelled = 1 AND {c} IS NULL) AS BIGINT) AS null_count "
+    f"FROM {_SQL_DATED}"
+    for c in (*FLIGHT_TABLE_COLUMNS, "fl_date")
+)
+
+UNUSABLE_COLUMNS_SQL = f"SELECT * FROM ({NULL_PROFILE_SQL}) WHERE null_count > 0"
+
+NULL_PROFILE_BY_CLASS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, "
+    f"CAST(count(*) FILTER (WHERE cancelled = 1 AND {c} IS NULL) AS BIGINT) AS cancelled_nulls, "
+    f"CAST(count(*) FILTER (WHERE cancelled = 0 AND {c} IS NULL) AS BIGINT) AS operated_nulls "
+    f"FROM {_SQL_DATED}"
+    for c in (*FLIGHT_TABLE_COLUMNS, "fl_date")
+)
+
+_SQL_ODD_CODE = "NOT regexp_full_match({c}, '[A-Z]{{3}}')"
+FLIGHT_QUALITY_CHECK_SQL = f"""
+WITH issues AS (
+  SELECT
+    count(*) FILTER (WHERE try(make_date(year, month, dayofmonth)) IS NULL) AS impossible_date,
+    count(*) FILTER (WHERE cancelled IS NULL) AS null_label,
+    count(*) FILTER (WHERE cancelled IS NOT NULL AND cancelled NOT IN (0, 1)) AS bad_label,
+    count(*) FILTER (WHERE uniquecarrier IS NULL) AS null_carrier,
+    count(*) FILTER (WHERE origin IS NULL OR dest IS NULL) AS null_endpoint,
+    count(*) FILTER (WHERE {_SQL_ODD_CODE.format(c='origin')} OR {_SQL_ODD_CODE.format(c='dest')})
+      AS odd_code,
+    count(*) FILTER (WHERE crsdeptime BETWEEN 1 AND 59) AS after_midnight,
+    count(*) FILTER (WHERE crsdeptime = 2400) AS hour_24,
+    count(*) FILTER (WHERE crselapsedtime IS NULL) AS null_elapsed
+  FROM flights
+), copies AS (
+  SELECT count(*) - 1 AS extra FROM flights GROUP BY ALL_COLUMNS_PLACEHOLDER
+)
+SELECT issue, CAST(rows AS BIGINT) AS rows FROM (
+  UNPIVOT issues ON COLUMNS(*) INTO NAME issue VALUE rows
+)
+UNION ALL
+SELECT 'repeated_row', CAST(coalesce(sum(extra), 0) AS BIGINT) FROM copies
+""".replace("ALL_COLUMNS_PLACEHOLDER", ", ".join(FLIGHT_TABLE_COLUMNS))

@@ -255,3 +255,127 @@ def exploration_rates(df: DataFrame, label: str = LABEL) -> DataFrame:
         "count_cancelled",
         F.when(~directed, percent("count_cancelled", "count_total")).alias("cancelled_percent"),
     )
+
+
+# Reference statements in DuckDB's SQL dialect over a view named ``flights``: what each report
+# returns, stated independently of the DataFrame code above, for testing it.
+SQL_FLIGHT_DATE = "try(make_date(year, month, dayofmonth))"
+SQL_ISO_WEEK = f"CAST(weekofyear({SQL_FLIGHT_DATE}) AS INTEGER)"
+SQL_TEXT_HOUR = (
+    "CAST(substr(CASE WHEN length(CAST(crsdeptime AS VARCHAR)) = 4 "
+    "THEN CAST(crsdeptime AS VARCHAR) ELSE '0' || CAST(crsdeptime AS VARCHAR) END, 1, 2) AS INTEGER)"
+)
+SQL_MERGED_ROUTE = (
+    "CASE WHEN origin IS NOT NULL AND dest IS NOT NULL "
+    "THEN least(origin, dest) || '<>' || greatest(origin, dest) END"
+)
+
+
+def _rate_sql(keys: dict[str, str], order: str) -> str:
+    select = ", ".join(f"{expr} AS {name}" for name, expr in keys.items())
+    names = ", ".join(keys)
+    not_null = " AND ".join(f"{n} IS NOT NULL" for n in keys)
+    return f"""
+SELECT {names}, count_total, count_cancelled,
+       CAST(count_cancelled AS DOUBLE) / CAST(count_total AS DOUBLE) * 100 AS cancelled_percent
+FROM (
+  SELECT {names}, CAST(count(*) AS BIGINT) AS count_total,
+         CAST(sum(CASE WHEN cancelled = 1 THEN 1 ELSE 0 END) AS BIGINT) AS count_cancelled
+  FROM (SELECT {select}, cancelled FROM flights)
+  WHERE {not_null}
+  GROUP BY {names}
+)
+WHERE count_cancelled > 0
+ORDER BY {order}
+"""
+
+
+RATE_BY_CARRIER_SQL = _rate_sql({"uniquecarrier": "uniquecarrier"}, "cancelled_percent DESC, uniquecarrier")
+RATE_BY_YEAR_SQL = _rate_sql({"year": "year"}, "year DESC")
+RATE_BY_WEEK_SQL = _rate_sql({"week": SQL_ISO_WEEK}, "week DESC")
+RATE_BY_ROUTE_SQL = _rate_sql({"route": SQL_MERGED_ROUTE}, "cancelled_percent DESC, route")
+RATE_BY_MONTH_SQL = _rate_sql({"month": "month"}, "month")
+RATE_BY_HOUR_SQL = _rate_sql({"hour": SQL_TEXT_HOUR}, "hour")
+RATE_BY_ORIGIN_SQL = _rate_sql({"origin": "origin"}, "cancelled_percent DESC, origin")
+RATE_BY_CARRIER_YEAR_SQL = _rate_sql({"uniquecarrier": "uniquecarrier", "year": "year"}, "uniquecarrier, year")
+RATE_BY_CARRIER_WEEK_SQL = _rate_sql(
+    {"uniquecarrier": "uniquecarrier", "week": SQL_ISO_WEEK}, "uniquecarrier, week"
+)
+RATE_BY_DAY_OF_WEEK_SQL = _rate_sql({"dayofweek": "dayofweek"}, "dayofweek")
+RATE_BY_WEEK_HOUR_SQL = _rate_sql({"week": SQL_ISO_WEEK, "hour": SQL_TEXT_HOUR}, "week, hour")
+
+DIRECTED_ROUTES_SQL = """
+SELECT origin || dest AS route, CAST(count(*) AS BIGINT) AS count_cancelled
+FROM flights
+WHERE cancelled = 1 AND origin IS NOT NULL AND dest IS NOT NULL
+GROUP BY origin || dest
+ORDER BY count_cancelled DESC, route
+"""
+
+TOP_ROUTES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY cancelled_percent DESC, count_cancelled DESC, route) AS INTEGER)
+         AS rank,
+       route, count_total, count_cancelled, cancelled_percent
+FROM ({RATE_BY_ROUTE_SQL})
+ORDER BY rank
+LIMIT 10
+"""
+
+TOP_CARRIERS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY r.cancelled_percent DESC, r.uniquecarrier) AS INTEGER) AS rank,
+       r.uniquecarrier, trim(c.description) AS name,
+       r.count_total, r.count_cancelled, r.cancelled_percent
+FROM ({RATE_BY_CARRIER_SQL}) r LEFT JOIN carriers c ON c.code = r.uniquecarrier
+ORDER BY rank
+LIMIT 10
+"""
+
+ROUTE_DIRECTION_BALANCE_SQL = f"""
+SELECT route, forward, backward, forward - backward AS difference
+FROM (
+  SELECT {SQL_MERGED_ROUTE} AS route,
+         CAST(sum(CASE WHEN origin <= dest THEN 1 ELSE 0 END) AS BIGINT) AS forward,
+         CAST(sum(CASE WHEN origin > dest THEN 1 ELSE 0 END) AS BIGINT) AS backward
+  FROM flights
+  WHERE cancelled = 1 AND origin IS NOT NULL AND dest IS NOT NULL
+  GROUP BY 1
+)
+ORDER BY route
+"""
+
+CANCELLATION_REASONS_SQL = """
+SELECT uniquecarrier, cancellationcode, cancelled,
+       CAST(cancelled AS DOUBLE) / CAST(sum(cancelled) OVER (PARTITION BY uniquecarrier) AS DOUBLE) * 100
+         AS share_percent
+FROM (
+  SELECT uniquecarrier, cancellationcode, CAST(count(*) AS BIGINT) AS cancelled
+  FROM flights
+  WHERE cancelled = 1 AND uniquecarrier IS NOT NULL
+  GROUP BY uniquecarrier, cancellationcode
+)
+ORDER BY uniquecarrier, cancellationcode NULLS LAST
+"""
+
+
+def _explore_part(report: str, key: str, where: str, directed: bool) -> str:
+    total = "NULL" if directed else "count(*)"
+    pct = "NULL" if directed else (
+        "CAST(sum(CASE WHEN cancelled = 1 THEN 1 ELSE 0 END) AS DOUBLE) / CAST(count(*) AS DOUBLE) * 100"
+    )
+    return f"""
+  SELECT '{report}' AS report, {key} AS key, CAST({total} AS BIGINT) AS count_total,
+         CAST(sum(CASE WHEN cancelled = 1 THEN 1 ELSE 0 END) AS BIGINT) AS count_cancelled,
+         {pct} AS cancelled_percent
+  FROM flights WHERE {where} AND {key} IS NOT NULL GROUP BY {key}
+  HAVING sum(CASE WHEN cancelled = 1 THEN 1 ELSE 0 END) > 0"""
+
+
+EXPLORE_CANCELLATIONS_SQL = " UNION ALL ".join(
+    [
+        _explore_part("carrier", "uniquecarrier", "TRUE", False),
+        _explore_part("year", "CAST(year AS VARCHAR)", "TRUE", False),
+        _explore_part("week", f"CAST({SQL_ISO_WEEK} AS VARCHAR)", "TRUE", False),
+        _explore_part("route", f"({SQL_MERGED_ROUTE})", "TRUE", False),
+        _explore_part("directed_route", "(origin || dest)", "cancelled = 1", True),
+    ]
+)

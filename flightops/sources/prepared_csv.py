@@ -119,3 +119,43 @@ def write_prepared_csv(df: DataFrame, path: str) -> None:
 def read_prepared_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a prepared CSV folder with the explicit 12-column training schema (no inference)."""
     return _csv_options(spark.read.schema(TRAINING_SCHEMA)).csv(path)
+
+
+# Reference statement in DuckDB's SQL dialect over a view named ``training_csv``, for testing:
+# typed rows of the prepared lines, fields matched to each file's header by name.
+def _sql_field(name: str) -> str:
+    tokens = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
+    raw = f"d.f[list_position(d.h, '{name}')]"
+    return f"(CASE WHEN {raw} IN ({tokens}) OR {raw} = '' THEN NULL ELSE {raw} END)"
+
+
+def _sql_integer(name: str) -> str:
+    text = _sql_field(name)
+    return (
+        f"(CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+(\\.0*)?') "
+        f"THEN TRY_CAST(regexp_extract({text}, '^([+-]?[0-9]+)', 1) AS INTEGER) END)"
+    )
+
+
+def _sql_date(name: str) -> str:
+    text = _sql_field(name)
+    return f"(CASE WHEN regexp_full_match({text}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({text} AS DATE) END)"
+
+
+_SQL_TYPED = {
+    "fl_date": _sql_date("fl_date"),
+    **{c: _sql_field(c) for c in STRING_COLUMNS},
+    **{c: _sql_integer(c) for c in INTEGER_COLUMNS},
+}
+
+PREPARED_ROWS_SQL = f"""
+SELECT d.file_name, d.line_no,
+       {", ".join(f"{_SQL_TYPED[c]} AS {c}" for c in TRAINING_COLUMNS)}
+FROM (
+  SELECT t.file_name, t.line_no, string_split(t.line, ',') AS f, hd.h
+  FROM training_csv t
+  JOIN (SELECT file_name, string_split(line, ',') AS h FROM training_csv WHERE line_no = 1) hd
+    ON hd.file_name = t.file_name
+  WHERE t.line_no > 1
+) d
+"""
