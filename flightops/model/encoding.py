@@ -57,6 +57,22 @@ def category_index(clean: DataFrame) -> DataFrame:
     return slotted.unionByName(numeric).orderBy("slot")
 
 
+def binary_order(codes) -> list[str]:
+    """Codes sorted by their UTF-8 bytes, the order Spark and the index use for strings."""
+    return sorted(codes, key=lambda c: c.encode("utf-8"))
+
+
+def fit_encoding(clean: DataFrame) -> "CategoryEncoding":
+    """Fit the vocabulary: one distributed distinct over the three code columns.
+
+    Only the distinct codes reach the driver, as when an MLlib string indexer is fitted.
+    """
+    pairs = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("code")) for f in CATEGORICAL])
+    rows = clean.select(F.inline(pairs)).where(F.col("code").isNotNull()).distinct().collect()
+    labels = {f: binary_order(r["code"] for r in rows if r["feature"] == f) for f in CATEGORICAL}
+    return CategoryEncoding(labels)
+
+
 @dataclass(frozen=True)
 class CategoryEncoding:
     """Fitted vocabulary: sorted codes per categorical feature, in slot order."""
@@ -103,6 +119,19 @@ class CategoryEncoding:
             for f in CATEGORICAL
         ]
 
+    def index_frame(self, spark) -> DataFrame:
+        """The fitted vocabulary as a small table: feature, code, index and slot.
+
+        Same rows as ``category_index`` of the fitted rows; plans that need slots join this
+        local table, which Spark broadcasts, instead of recomputing the vocabulary.
+        """
+        off = self.offsets()
+        rows = [
+            (f, code, i, off[f] + i) for f in CATEGORICAL for i, code in enumerate(self.labels[f])
+        ]
+        rows += [(f, None, 0, off[f]) for f in NUMERIC]
+        return spark.createDataFrame(rows, "feature string, code string, index int, slot int")
+
     def placeholder(self) -> dict[str, object]:
         """A valid input for every feature, used to keep invalid rows in a scoring plan."""
         out: dict[str, object] = {f: self.labels[f][0] for f in CATEGORICAL}

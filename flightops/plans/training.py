@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from flightops.model import dataset, evaluation
 from flightops.model.boosted import CancellationModel, fit_classifier, load_or_train
-from flightops.model.encoding import CategoryEncoding, category_index, sparse_features
+from flightops.model.encoding import CategoryEncoding, category_index, fit_encoding, sparse_features
 from flightops.model.scaling import scaling_factors
 from flightops.model.stump import StumpModel, fit_stump
 from flightops.session import new_folder, path_exists, scratch_root
@@ -49,8 +49,7 @@ def run_category_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = clean(spark, data_dir)
-    encoding = CategoryEncoding.from_index(category_index(rows))
-    return sparse_features(rows, encoding, dataset.ROW_KEY)
+    return sparse_features(rows, fit_encoding(rows), dataset.ROW_KEY)
 
 
 def run_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,16 +58,16 @@ def run_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = split_rows(spark, data_dir)
-    index = category_index(rows)
+    index = fit_encoding(rows).index_frame(spark)
     return scaling_factors(rows.where(~F.col("is_test")), index)
 
 
 def stump(spark: SparkSession, data_dir: str) -> tuple[StumpModel, CategoryEncoding, DataFrame]:
     """The one-split model fitted on the train rows, its vocabulary and the split clean rows."""
     rows = split_rows(spark, data_dir)
-    index = category_index(rows)
-    model = fit_stump(rows.where(~F.col("is_test")), index)
-    return model, CategoryEncoding.from_index(index), rows
+    encoding = fit_encoding(rows)
+    model = fit_stump(rows.where(~F.col("is_test")), encoding.index_frame(spark))
+    return model, encoding, rows
 
 
 def run_stump_model(spark: SparkSession, data_dir: str) -> DataFrame:
