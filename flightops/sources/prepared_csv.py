@@ -117,8 +117,14 @@ def write_prepared_csv(df: DataFrame, path: str) -> None:
 
 
 def read_prepared_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a prepared CSV folder with the explicit 12-column training schema (no inference)."""
-    return _csv_options(spark.read.schema(TRAINING_SCHEMA)).csv(path)
+    """Read a prepared CSV folder with the explicit 12-column training schema (no inference).
+
+    Spark writes a null as an empty field and an empty string as ``""``. Reading with a null
+    marker that never occurs in the data keeps the two apart: the empty field reads as null
+    and ``""`` as the empty string.
+    """
+    reader = _csv_options(spark.read.schema(TRAINING_SCHEMA)).option("nullValue", "\u0000")
+    return reader.csv(path)
 
 
 # Reference statement in DuckDB's SQL dialect over a view named ``training_csv``, for testing:
