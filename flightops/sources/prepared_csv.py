@@ -9,7 +9,7 @@ header by name, common missing-value tokens become null, and an integer column w
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightops.operators.lookups import bounded_broadcast
@@ -53,26 +53,14 @@ STRING_COLUMNS = ("uniquecarrier", "origin", "dest")
 HEADER_BROADCAST_LIMIT = 1_000_000
 
 
-def _field(fields: Column, header: Column, name: str) -> Column:
-    # 1-based position of the column name in the header; get() is null past the end of the row,
-    # which makes missing trailing fields null.
-    pos = F.array_position(header, F.lit(name))
-    value = F.when(pos > 0, F.get(fields, (pos - 1).cast("int")))
-    return F.when(~value.isin(*MISSING_TOKENS) & (value != ""), value)
-
-
-def _integer(text: Column) -> Column:
-    # '905' and '905.0' read as 905; anything else is null.
-    digits = F.regexp_extract(text, r"^([+-]?[0-9]+)(\.0*)?$", 1)
-    return F.when(digits != "", digits.try_cast("int"))
-
-
 def parse_prepared_lines(lines: DataFrame) -> DataFrame:
     """Typed training rows from ``(file_name, line_no, line)`` text lines.
 
     Line 1 of each file is its header and names the fields; every other line is one row. The
     headers (one per file) meet the data lines through a broadcast join after their count is
-    checked, so the data lines are never shuffled.
+    checked, so the data lines are never shuffled. Fields are found by name in the header,
+    then missing-value tokens are nulled, then values are typed: each step is its own
+    projection, so every intermediate value is computed once per row.
     """
     headers = lines.where(F.col("line_no") == 1).select(
         F.col("file_name").alias("_h_file"), F.split(F.col("line"), ",", -1).alias("_header")
@@ -82,19 +70,39 @@ def parse_prepared_lines(lines: DataFrame) -> DataFrame:
         "file_name", "line_no", F.split(F.col("line"), ",", -1).alias("_fields")
     )
     joined = data.join(headers, F.col("file_name") == F.col("_h_file"), "inner")
-    fields, header = F.col("_fields"), F.col("_header")
-    date_text = _field(fields, header, "fl_date")
-    out = {}
-    out["fl_date"] = F.when(
-        date_text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(date_text, "yyyy-MM-dd")
+    # get() is null for a position past the end of the row (a cut-short line) or for a column
+    # the header lacks (position 0 - 1).
+    raw = joined.select(
+        "file_name",
+        "line_no",
+        *[
+            F.get(F.col("_fields"), F.array_position(F.col("_header"), F.lit(c)) - 1).alias(c)
+            for c in TRAINING_COLUMNS
+        ],
+    )
+    present = raw.select(
+        "file_name",
+        "line_no",
+        *[
+            F.when(~F.col(c).isin(*MISSING_TOKENS) & (F.col(c) != ""), F.col(c)).alias(c)
+            for c in TRAINING_COLUMNS
+        ],
     )
-    for c in STRING_COLUMNS:
-        out[c] = _field(fields, header, c)
-    for c in INTEGER_COLUMNS:
-        out[c] = _integer(_field(fields, header, c))
-    return joined.select(
-        "file_name", "line_no", *[out[c].alias(c) for c in TRAINING_COLUMNS]
+    # '905' and '905.0' read as 905; anything else is null.
+    digits = present.select(
+        "file_name",
+        "line_no",
+        "fl_date",
+        *STRING_COLUMNS,
+        *[F.regexp_extract(F.col(c), r"^([+-]?[0-9]+)(\.0*)?$", 1).alias(c) for c in INTEGER_COLUMNS],
     )
+    date_ok = F.col("fl_date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
+    typed = {
+        "fl_date": F.when(date_ok, F.try_to_date(F.col("fl_date"), "yyyy-MM-dd")),
+        **{c: F.col(c) for c in STRING_COLUMNS},
+        **{c: F.when(F.col(c) != "", F.col(c).try_cast("int")) for c in INTEGER_COLUMNS},
+    }
+    return digits.select("file_name", "line_no", *[typed[c].alias(c) for c in TRAINING_COLUMNS])
 
 
 def _csv_options(writer_or_reader):
