@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from flightops.operators import approx, lookups, prepare, profiling, rates
+from flightops.session import new_folder
 from flightops.sources.tables import FLIGHT_COLUMNS, require_columns, scan_limit, table_from_folder
 
 log = logging.getLogger("flightops.exploration")
@@ -125,8 +126,23 @@ def run_null_profile_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.null_profile_by_class(flights(spark, data_dir))
 
 
-def run_flight_quality_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.flight_quality_check(flights(spark, data_dir))
+def run_flight_quality_check(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Rows per issue; the offending rows are written apart, tagged, for inspection.
+
+    ``out/tagged`` holds every row with a row-level issue and its ``issues`` array;
+    ``out/repeated`` holds each repeated row once with its number of copies.
+    """
+    df = flights(spark, data_dir)
+    out = out or new_folder(spark, "flight-issues")
+    profiling.tag_issues(df).write.mode("overwrite").parquet(f"{out}/tagged")
+    profiling.repeated_rows(df).write.mode("overwrite").parquet(f"{out}/repeated")
+    log.info("offending flight rows written to %s", out)
+    return profiling.flight_quality_check(df)
+
+
+def run_flight_issue_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flight rows with at least one row-level issue, each with the list of its issues."""
+    return profiling.tag_issues(flights(spark, data_dir))
 
 
 def run_departure_hour(spark: SparkSession, data_dir: str) -> DataFrame:
