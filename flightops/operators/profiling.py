@@ -64,6 +64,20 @@ def null_profile(df: DataFrame, label: str = LABEL) -> DataFrame:
     return _null_counts(dated, {"null_count": F.col(label) == 1})
 
 
+def table_report(df: DataFrame, label: str = LABEL) -> tuple[int, dict[str, int]]:
+    """Row count and nulls per column among cancelled flights (``fl_date`` added), in one pass.
+
+    One global aggregate; only its single row of counts reaches the driver.
+    """
+    dated = with_flight_date(df)
+    cancelled = F.col(label) == 1
+    row = dated.agg(
+        F.count(F.lit(1)).alias("\u0000rows"),
+        *[F.count_if(cancelled & F.col(c).isNull()).alias(c) for c in dated.columns],
+    ).first()
+    return int(row["\u0000rows"]), {c: int(row[c]) for c in dated.columns}
+
+
 def unusable_columns(df: DataFrame, label: str = LABEL) -> DataFrame:
     """Columns with at least one null among cancelled flights: they cannot inform the model."""
     return null_profile(df, label).where(F.col("null_count") > 0)

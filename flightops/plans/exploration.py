@@ -19,14 +19,15 @@ def flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_table(df: DataFrame) -> None:
-    """Log the table's column names, types and row count, and its unusable columns."""
-    summary = profiling.table_summary(df).collect()
-    if summary:
-        log.info("flights: %d rows", summary[0]["row_count"])
-    for r in summary:
-        log.info("  %s %s", r["column_name"], r["data_type"])
-    for r in profiling.unusable_columns(df).collect():
-        log.info("  null among cancelled flights: %s (%d)", r["column_name"], r["null_count"])
+    """Log the table's column names and types (metadata), its row count and the columns that
+    have nulls among cancelled flights; the counts come from one aggregate pass."""
+    rows, nulls = profiling.table_report(df)
+    log.info("flights: %d rows", rows)
+    for f in df.schema.fields:
+        log.info("  %s %s", f.name, f.dataType.simpleString())
+    for name, count in nulls.items():
+        if count > 0:
+            log.info("  null among cancelled flights: %s (%d)", name, count)
 
 
 def run_explore_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -237,3 +237,26 @@ def test_classification_report_empty_denominators(spark):
     got = {r["label"]: r for r in classification_report(df).collect()}
     assert (got["Cancelled"]["precision"], got["Cancelled"]["recall"], got["Cancelled"]["f1"]) == (0.0, 0.0, 0.0)
     assert got["accuracy"]["f1"] == 1.0
+
+
+def test_table_report_matches_profiles(spark):
+    from tests.conftest import scale_dir
+    from flightops.sources.tables import table_from_folder
+
+    df = table_from_folder(spark, scale_dir("odd"), "flights")
+    rows, nulls = profiling.table_report(df)
+    assert rows == df.count()
+    assert nulls == {r["column_name"]: r["null_count"] for r in profiling.null_profile(df).collect()}
+
+
+def test_tagged_issue_rows_agree_with_counts(spark):
+    from tests.conftest import scale_dir
+    from flightops.sources.tables import table_from_folder
+
+    df = table_from_folder(spark, scale_dir("odd"), "flights")
+    tagged = profiling.tag_issues(df).select(F.explode("issues").alias("issue")).groupBy("issue").count()
+    per_issue = {r["issue"]: r["count"] for r in tagged.collect()}
+    counts = {r["issue"]: r["rows"] for r in profiling.flight_quality_check(df).collect()}
+    assert {k: v for k, v in counts.items() if k != "repeated_row" and v > 0} == per_issue
+    repeated = profiling.repeated_rows(df).agg(F.sum(F.col("copies") - 1)).first()[0] or 0
+    assert counts["repeated_row"] == repeated == df.count() - df.distinct().count()
