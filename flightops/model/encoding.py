@@ -79,15 +79,6 @@ class CategoryEncoding:
 
     labels: dict[str, list[str]]
 
-    @classmethod
-    def from_index(cls, index: DataFrame) -> "CategoryEncoding":
-        """Collect the vocabulary of a ``category_index`` result (its codes only)."""
-        rows = index.where(F.col("code").isNotNull()).select("feature", "code", "index").collect()
-        labels: dict[str, list[str]] = {f: [] for f in CATEGORICAL}
-        for r in sorted(rows, key=lambda r: (r["feature"], r["index"])):
-            labels[r["feature"]].append(r["code"])
-        return cls(labels)
-
     @classmethod
     def from_indexers(cls, indexers: list[StringIndexerModel]) -> "CategoryEncoding":
         """Recover the vocabulary from fitted indexers, such as those of a loaded pipeline."""

@@ -149,6 +149,25 @@ def repeated_rows(df: DataFrame) -> DataFrame:
     return counted.where(F.col("copies") > 1)
 
 
+def issue_counts(tagged: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Rows per issue from the outputs of ``tag_issues`` and ``repeated_rows``.
+
+    Both inputs hold only offending rows, so counting them is far cheaper than another pass
+    over the flight table. Issues without rows show 0.
+    """
+    per_issue = tagged.agg(
+        *[F.count_if(F.array_contains("issues", F.lit(name))).alias(name) for name in ISSUES]
+    ).select(
+        F.inline(
+            F.array(*[F.struct(F.lit(n).alias("issue"), F.col(n).alias("rows")) for n in ISSUES])
+        )
+    )
+    extra = repeated.agg(
+        F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).cast("long").alias("rows")
+    ).select(F.lit("repeated_row").alias("issue"), "rows")
+    return per_issue.unionByName(extra)
+
+
 def flight_quality_check(df: DataFrame, label: str = LABEL) -> DataFrame:
     """Rows per issue; a row counts once in each issue it has. Issues without rows show 0.
 

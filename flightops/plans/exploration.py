@@ -138,7 +138,9 @@ def run_flight_quality_check(spark: SparkSession, data_dir: str, out: str | None
     profiling.tag_issues(df).write.mode("overwrite").parquet(f"{out}/tagged")
     profiling.repeated_rows(df).write.mode("overwrite").parquet(f"{out}/repeated")
     log.info("offending flight rows written to %s", out)
-    return profiling.flight_quality_check(df)
+    return profiling.issue_counts(
+        spark.read.parquet(f"{out}/tagged"), spark.read.parquet(f"{out}/repeated")
+    )
 
 
 def run_flight_issue_rows(spark: SparkSession, data_dir: str) -> DataFrame:
