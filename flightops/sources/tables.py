@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Columns the preparation and exploration jobs read from the raw flight table.
@@ -71,13 +71,34 @@ def scan_table(spark: SparkSession, source: str, required: Iterable[str] = FLIGH
     return require_columns(read_table(spark, source), required, what=source)
 
 
-def scan_limit(df: DataFrame, n: int = 10000, order: Iterable[str] = SLICE_ORDER) -> DataFrame:
-    """A repeatable slice of ``n`` rows for a trial run.
+def scan_limit(
+    df: DataFrame, n: int = 10000, order: Iterable[str] = SLICE_ORDER, prefix_columns: int = 3
+) -> DataFrame:
+    """A repeatable slice of ``n`` rows for a trial run: the first ``n`` rows in ``order``
+    (ascending, nulls first), with the order columns and the label.
 
-    Sorting on the listed columns (ascending, nulls first) before the limit makes the slice the
-    same on every run; Spark plans it as a per-partition top-n followed by a merge, so the whole
-    table is never sorted or shuffled.
+    A plain ordered limit sends up to ``n`` rows from every partition of the table to one
+    task. Instead, rows are first counted per value of the order's leading columns (the date
+    parts by default, so at most one row per calendar day). A running count over that small
+    histogram finds the leading values that can hold the first ``n`` rows; only rows with those
+    values (at most ``n`` distinct values, broadcast) go on to the ordered limit.
     """
     order = list(order)
     keep = order + ["cancelled"]
-    return df.select(*keep).orderBy(*[F.col(c).asc_nulls_first() for c in order]).limit(n)
+    lead = order[:prefix_columns]
+    sort_lead = [F.col(c).asc_nulls_first() for c in lead]
+    histogram = df.groupBy(*lead).agg(F.count(F.lit(1)).alias("_rows"))
+    earlier = F.sum("_rows").over(
+        Window.orderBy(*sort_lead).rowsBetween(Window.unboundedPreceding, -1)
+    )
+    needed = (
+        histogram.withColumn("_before", F.coalesce(earlier, F.lit(0)))
+        .where(F.col("_before") < n)
+        .select(*[F.col(c).alias(f"_lead_{c}") for c in lead])
+    )
+    match = None
+    for c in lead:
+        cond = F.col(c).eqNullSafe(F.col(f"_lead_{c}"))
+        match = cond if match is None else match & cond
+    head = df.select(*keep).join(F.broadcast(needed), match, "left_semi")
+    return head.orderBy(*[F.col(c).asc_nulls_first() for c in order]).limit(n)

@@ -260,3 +260,15 @@ def test_tagged_issue_rows_agree_with_counts(spark):
     assert {k: v for k, v in counts.items() if k != "repeated_row" and v > 0} == per_issue
     repeated = profiling.repeated_rows(df).agg(F.sum(F.col("copies") - 1)).first()[0] or 0
     assert counts["repeated_row"] == repeated == df.count() - df.distinct().count()
+
+
+def test_scan_limit_equals_plain_ordered_limit(spark):
+    from tests.conftest import scale_dir
+    from flightops.sources.tables import SLICE_ORDER, scan_limit, table_from_folder
+
+    df = table_from_folder(spark, scale_dir("odd"), "flights")
+    order = [F.col(c).asc_nulls_first() for c in SLICE_ORDER]
+    for n in (1, 10, 999, 10000, 50000):
+        got = [tuple(r) for r in scan_limit(df, n).collect()]
+        want = [tuple(r) for r in df.select(*SLICE_ORDER, "cancelled").orderBy(*order).limit(n).collect()]
+        assert [r[:-1] for r in got] == [r[:-1] for r in want], n
