@@ -80,9 +80,18 @@ def parse_prepared_lines(lines: DataFrame) -> DataFrame:
             for c in TRAINING_COLUMNS
         ],
     )
-    present = raw.select(
-        "file_name",
-        "line_no",
+    return type_prepared_fields(raw, ["file_name", "line_no"])
+
+
+def type_prepared_fields(fields: DataFrame, keys: list[str]) -> DataFrame:
+    """Type the 12 prepared columns, given as text, the way a dataframe-library reader does.
+
+    Missing-value tokens and empty fields become null; integer columns accept ``905`` and
+    ``905.0``; ``fl_date`` reads ``yyyy-mm-dd``; codes stay as written. Each step is its own
+    projection, so every intermediate value is computed once per row. ``keys`` pass through.
+    """
+    present = fields.select(
+        *keys,
         *[
             F.when(~F.col(c).isin(*MISSING_TOKENS) & (F.col(c) != ""), F.col(c)).alias(c)
             for c in TRAINING_COLUMNS
@@ -90,8 +99,7 @@ def parse_prepared_lines(lines: DataFrame) -> DataFrame:
     )
     # '905' and '905.0' read as 905; anything else is null.
     digits = present.select(
-        "file_name",
-        "line_no",
+        *keys,
         "fl_date",
         *STRING_COLUMNS,
         *[F.regexp_extract(F.col(c), r"^([+-]?[0-9]+)(\.0*)?$", 1).alias(c) for c in INTEGER_COLUMNS],
@@ -102,7 +110,32 @@ def parse_prepared_lines(lines: DataFrame) -> DataFrame:
         **{c: F.col(c) for c in STRING_COLUMNS},
         **{c: F.when(F.col(c) != "", F.col(c).try_cast("int")) for c in INTEGER_COLUMNS},
     }
-    return digits.select("file_name", "line_no", *[typed[c].alias(c) for c in TRAINING_COLUMNS])
+    return digits.select(*keys, *[typed[c].alias(c) for c in TRAINING_COLUMNS])
+
+
+def read_exported_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV files exported by a single-machine dataframe library into typed training rows.
+
+    Every field is read as text under the header's names (no inference, so ``905.0`` and
+    ``NA`` are seen as written) and then typed by ``type_prepared_fields``. Columns the files
+    lack are null.
+    """
+    text = (
+        spark.read.option("header", True)
+        .option("inferSchema", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("nullValue", "\u0000")
+        .csv(path)
+    )
+    present = set(text.columns)
+    fields = text.select(
+        *[
+            (F.col(c) if c in present else F.lit(None)).cast("string").alias(c)
+            for c in TRAINING_COLUMNS
+        ]
+    )
+    return type_prepared_fields(fields, [])
 
 
 def _csv_options(writer_or_reader):

@@ -69,3 +69,24 @@ def test_csv_round_trip_keeps_values(spark):
     back = read_prepared_csv(spark, path)
     assert back.schema == df.schema
     assert sorted(back.collect(), key=repr) == sorted(df.collect(), key=repr)
+
+
+def test_exported_csv_reads_like_the_line_parser(spark):
+    import os
+    import tempfile
+
+    from flightops.sources.prepared_csv import read_exported_csv
+    from flightops.sources.tables import table_from_folder
+    from tests.conftest import scale_dir
+
+    lines = table_from_folder(spark, scale_dir("odd"), "training_csv")
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    by_file: dict[str, list] = {}
+    for r in lines.collect():
+        by_file.setdefault(r["file_name"], []).append((r["line_no"], r["line"]))
+    for i, (name, rows) in enumerate(sorted(by_file.items())):
+        with open(os.path.join(folder, f"export-{i}.csv"), "w") as out:
+            out.write("\n".join(text for _, text in sorted(rows)) + "\n")
+    got = sorted((tuple(r) for r in read_exported_csv(spark, folder).collect()), key=repr)
+    want = sorted((tuple(r)[2:] for r in parse_prepared_lines(lines).collect()), key=repr)
+    assert got == want
