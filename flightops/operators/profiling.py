@@ -133,10 +133,16 @@ def tag_issues(df: DataFrame, label: str = LABEL) -> DataFrame:
     A narrow filter: the offending rows can be written apart for inspection without a shuffle.
     """
     conds = _issue_conditions(label)
-    tags = F.filter(
-        F.array(*[F.when(c, F.lit(name)) for name, c in conds.items()]), lambda x: x.isNotNull()
+    any_issue = None
+    for c in conds.values():
+        any_issue = c if any_issue is None else any_issue | c
+    # The boolean test runs on every row; the tag array is built only for offending rows.
+    # array_except with a null drops the conditions that did not hold, without a lambda.
+    tags = F.array_except(
+        F.array(*[F.when(c, F.lit(name)) for name, c in conds.items()]),
+        F.array(F.lit(None).cast("string")),
     )
-    return df.withColumn("issues", tags).where(F.size("issues") > 0)
+    return df.where(F.coalesce(any_issue, F.lit(False))).withColumn("issues", tags)
 
 
 def repeated_rows(df: DataFrame) -> DataFrame:
