@@ -113,6 +113,12 @@ def rate_by_carrier_week(df: DataFrame) -> DataFrame:
     return event_rate(df, keys).orderBy("uniquecarrier", "week")
 
 
+def rate_by_carrier_month(df: DataFrame) -> DataFrame:
+    """Rate per carrier and calendar month (all years pooled), to tell a carrier's own season
+    from the fleet-wide one."""
+    return event_rate(df, ["uniquecarrier", "month"]).orderBy("uniquecarrier", "month")
+
+
 def rate_by_day_of_week(df: DataFrame) -> DataFrame:
     """Rate per day of the week as stored, Monday = 1."""
     return event_rate(df, ["dayofweek"]).orderBy("dayofweek")
@@ -301,6 +307,7 @@ RATE_BY_CARRIER_YEAR_SQL = _rate_sql({"uniquecarrier": "uniquecarrier", "year":
 RATE_BY_CARRIER_WEEK_SQL = _rate_sql(
     {"uniquecarrier": "uniquecarrier", "week": SQL_ISO_WEEK}, "uniquecarrier, week"
 )
+RATE_BY_CARRIER_MONTH_SQL = _rate_sql({"uniquecarrier": "uniquecarrier", "month": "month"}, "uniquecarrier, month")
 RATE_BY_DAY_OF_WEEK_SQL = _rate_sql({"dayofweek": "dayofweek"}, "dayofweek")
 RATE_BY_WEEK_HOUR_SQL = _rate_sql({"week": SQL_ISO_WEEK, "hour": SQL_TEXT_HOUR}, "week, hour")
 

@@ -86,6 +86,10 @@ def run_rate_by_carrier_week(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.rate_by_carrier_week(flights(spark, data_dir))
 
 
+def run_rate_by_carrier_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rates.rate_by_carrier_month(flights(spark, data_dir))
+
+
 def run_rate_by_day_of_week(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.rate_by_day_of_week(flights(spark, data_dir))
 
