@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightops.model import dataset, evaluation
-from flightops.model.boosted import CancellationModel, fit_classifier, load_or_train
+from flightops import __version__
+from flightops.model.boosted import DEFAULT_PARAMS, CancellationModel, fit_classifier, load_or_train
 from flightops.model.encoding import CategoryEncoding, category_index, fit_encoding, sparse_features
 from flightops.model.scaling import scaling_factors
 from flightops.model.stump import StumpModel, fit_stump
@@ -34,8 +35,13 @@ def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_path(spark: SparkSession, data_dir: str) -> str:
-    """Where the cancellation model trained from ``data_dir`` is kept for scoring jobs."""
-    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    """Where the cancellation model trained from ``data_dir`` is kept for scoring jobs.
+
+    The name depends on the table folder, the library version and the boosting settings, so
+    a model saved by another version or with other settings is never picked up.
+    """
+    key = "|".join([data_dir.rstrip("/"), __version__, repr(sorted(DEFAULT_PARAMS.items()))])
+    tag = hashlib.sha1(key.encode()).hexdigest()[:16]
     return f"{scratch_root(spark)}/models/cancellation-{tag}"
 
 

@@ -14,6 +14,8 @@ from flightops.operators import prepare, profiling, rates
 from flightops.scoring.requests import parse_requests, validate_requests
 from flightops.scoring.score import format_responses, score_requests
 
+# Flights made up for the test, each with an edge: after midnight, 2400, 29 and 30 February,
+# ISO weeks 53 and 1, a carrier that never cancels, null carrier, time and label.
 EIGHT_FLIGHTS = [
     # flight_id, year, month, dayofmonth, carrier, origin, dest, crsdeptime, cancelled, depdelay
     (1, 2008, 1, 1, "US", "DCA", "BOS", 1630, 1, None),
@@ -146,6 +148,7 @@ def test_rate_one_pass_equals_join_of_two_counts(spark, eight):
     assert got == want
 
 
+# A vocabulary made up for the test.
 VOCAB = CategoryEncoding(
     {
         "uniquecarrier": ["AA", "HA", "US"],
@@ -154,6 +157,7 @@ VOCAB = CategoryEncoding(
     }
 )
 
+# Request features made up for the test, with the error each must get.
 REQUESTS = [
     ("US,DCA,BOS,1,16", None),
     ("US,DCA,DFW,16,12", None),

@@ -15,6 +15,8 @@ SHUFFLED = "week,hour,distance,crselapsedtime,cancelled,crsarrtime,crsdeptime,de
 
 
 def test_parse_lines(spark):
+    # Lines made up for the test: missing-value tokens, '.0' integers, a cut-short line, an
+    # impossible date, and a second file whose header lists the columns in another order.
     lines = [
         ("a.csv", 1, HEADER),
         ("a.csv", 2, "2016-01-06,Q1,6554,SBV,XQI,905,1355.0,1,<NA>,2044,9,1.0"),
@@ -44,6 +46,7 @@ def test_parse_lines(spark):
 
 
 def test_split_is_disjoint_complete_and_repeatable(spark):
+    # Identical rows made up for the test; only the line number differs.
     lines = [("f.csv", 1, HEADER)] + [
         ("f.csv", i, f"2015-05-14,X6,24,LHF,DUG,1455,1604.0,{i % 2},60,320,14,20") for i in range(2, 400)
     ]
@@ -57,6 +60,7 @@ def test_split_is_disjoint_complete_and_repeatable(spark):
 
 
 def test_csv_round_trip_keeps_values(spark):
+    # Rows made up for the test: padded codes, an empty string, a comma and a quote in codes.
     rows = [
         (datetime.date(2010, 1, 2), "SFO ", 1, " AB", "", 5, None, 1, 60, 300, 0, 53),
         (None, None, None, None, None, None, None, None, None, None, None, None),
