@@ -117,7 +117,8 @@ def build_requests(df: DataFrame) -> DataFrame:
     """Format each row's five model inputs as a request string and its JSON body.
 
     ``feature`` is the five values joined by commas, null when any is null (``concat`` keeps a
-    null rather than shifting the remaining fields); ``request`` is ``{"feature":"..."}``.
+    null rather than shifting the remaining fields); ``request`` is ``{"feature": "..."}``,
+    the body the scoring service receives, with the value escaped by ``to_json``.
     """
     parts = [F.col("uniquecarrier"), F.col("origin"), F.col("dest"), F.col("week"), F.col("hour")]
     joined = []
@@ -127,9 +128,8 @@ def build_requests(df: DataFrame) -> DataFrame:
         joined.append(p.cast("string"))
     feature = F.concat(*joined)
     out = df.select(*MODEL_INPUTS).withColumn("feature", feature)
-    return out.withColumn(
-        "request", F.when(F.col("feature").isNotNull(), F.to_json(F.struct("feature")))
-    )
+    body = F.regexp_replace(F.to_json(F.struct("feature")), r'^\{"feature":', '{"feature": ')
+    return out.withColumn("request", F.when(F.col("feature").isNotNull(), body))
 
 
 # Reference statements in DuckDB's SQL dialect over a view named ``flights``, for testing.
@@ -182,7 +182,7 @@ BUILD_REQUESTS_SQL = f"""
 SELECT uniquecarrier, origin, dest, week, hour,
        uniquecarrier || ',' || origin || ',' || dest || ',' || CAST(week AS VARCHAR) || ','
          || CAST(hour AS VARCHAR) AS feature,
-       '{{"feature":"' || uniquecarrier || ',' || origin || ',' || dest || ',' || CAST(week AS VARCHAR)
+       '{{"feature": "' || uniquecarrier || ',' || origin || ',' || dest || ',' || CAST(week AS VARCHAR)
          || ',' || CAST(hour AS VARCHAR) || '"}}' AS request
 FROM ({TRAINING_SET_SQL})
 """

@@ -110,7 +110,7 @@ ISSUES = (
 
 
 def _issue_conditions(label: str = LABEL) -> dict[str, Column]:
-    code_ok = r"^[A-Z]{3}$"
+    code_ok = r"^[A-Z]{3}\z"
     return {
         "impossible_date": flight_date().isNull(),
         "null_label": F.col(label).isNull(),

@@ -168,6 +168,9 @@ REQUESTS = [
     ("US,ZZZ,BOS,1,16", "unknown_category"),
     ("US, DCA,BOS,1,16", "unknown_category"),
     ("US,DCA,BOS,0,16", "out_of_range"),
+    ("US,DCA,BOS,1,16\n", "not_integer"),
+    ("US,DCA,BOS,+1,-0", None),
+    ("US,DCA,BOS,1,25", "out_of_range"),
 ]
 
 
