@@ -166,7 +166,7 @@ def top_carriers(df: DataFrame, carriers: DataFrame, n: int = 10) -> DataFrame:
     top = _top(event_rate(df, ["uniquecarrier"]), order, n)
     names = carriers.select(
         F.col("code").alias("uniquecarrier"),
-        F.regexp_replace(F.col("description"), r"^\s+|\s+$", "").alias("name"),
+        F.regexp_replace(F.col("description"), r"(?U)^\s+|\s+$", "").alias("name"),
     )
     joined = names.join(F.broadcast(top), "uniquecarrier", "right")
     return joined.select("rank", "uniquecarrier", "name", *RATE_COLUMNS).orderBy("rank")
