@@ -139,8 +139,8 @@ def run_flight_quality_check(spark: SparkSession, data_dir: str, out: str | None
     """
     df = flights(spark, data_dir)
     out = out or new_folder(spark, "flight-issues")
-    profiling.tag_issues(df).write.mode("overwrite").parquet(f"{out}/tagged")
-    profiling.repeated_rows(df).write.mode("overwrite").parquet(f"{out}/repeated")
+    profiling.tag_issues(df).write.mode("errorifexists").parquet(f"{out}/tagged")
+    profiling.repeated_rows(df).write.mode("errorifexists").parquet(f"{out}/repeated")
     log.info("offending flight rows written to %s", out)
     return profiling.issue_counts(
         spark.read.parquet(f"{out}/tagged"), spark.read.parquet(f"{out}/repeated")

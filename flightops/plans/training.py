@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 
 from flightops.model import dataset, evaluation
 from flightops import __version__
-from flightops.model.boosted import DEFAULT_PARAMS, CancellationModel, fit_classifier, load_or_train
+from flightops.model.boosted import (
+    DEFAULT_PARAMS,
+    CancellationModel,
+    fit_classifier,
+    latest_version,
+    load_or_train,
+    save_version,
+)
 from flightops.model.encoding import CategoryEncoding, category_index, fit_encoding, sparse_features
 from flightops.model.scaling import scaling_factors
 from flightops.model.stump import StumpModel, fit_stump
@@ -34,11 +41,12 @@ def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return dataset.with_split(clean(spark, data_dir))
 
 
-def model_path(spark: SparkSession, data_dir: str) -> str:
-    """Where the cancellation model trained from ``data_dir`` is kept for scoring jobs.
+def model_store(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the saved versions of the cancellation model trained from ``data_dir``.
 
     The name depends on the table folder, the library version and the boosting settings, so
-    a model saved by another version or with other settings is never picked up.
+    a model saved by another version or with other settings is never picked up. Each training
+    run adds a version; scoring jobs load the newest.
     """
     key = "|".join([data_dir.rstrip("/"), __version__, repr(sorted(DEFAULT_PARAMS.items()))])
     tag = hashlib.sha1(key.encode()).hexdigest()[:16]
@@ -104,15 +112,21 @@ def run_fit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the full boosted-tree model on train rows, keep it for scoring, predict test rows."""
     rows = split_rows(spark, data_dir)
     model = train_model(rows)
-    model.save(model_path(spark, data_dir))
+    save_version(spark, model, model_store(spark, data_dir))
     test = rows.where(F.col("is_test")).select("file_name", "line_no", "cancelled", "uniquecarrier", "origin", "dest", "week", "hour")
     return model.predict(test).select("file_name", "line_no", "cancelled", "p_cancelled", "prediction")
 
 
+def current_model(spark: SparkSession, data_dir: str) -> CancellationModel | None:
+    """The newest model kept for ``data_dir``, or None when none has been trained."""
+    latest = latest_version(spark, model_store(spark, data_dir))
+    return None if latest is None else CancellationModel.load(latest)
+
+
 def trained_model(spark: SparkSession, data_dir: str, reuse: bool = True) -> CancellationModel:
-    """The model kept for ``data_dir``, trained and saved first when there is none."""
+    """The newest model kept for ``data_dir``, trained and saved first when there is none."""
     return load_or_train(
-        spark, model_path(spark, data_dir), reuse, lambda: train_model(split_rows(spark, data_dir))
+        spark, model_store(spark, data_dir), reuse, lambda: train_model(split_rows(spark, data_dir))
     )
 
 
@@ -135,14 +149,14 @@ def run_model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_train_cancellation_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training job: fit the full model, save it as one reloadable folder, report hold-out quality.
 
-    The report is logged and written beside the model as Parquet.
+    The model is saved as a new version of the model kept for ``data_dir``; the report is
+    logged and written beside that version as Parquet.
     """
     rows = split_rows(spark, data_dir)
     model = train_model(rows)
-    path = model_path(spark, data_dir)
-    model.save(path)
+    path = save_version(spark, model, model_store(spark, data_dir))
     report = evaluation.classification_report(model.predict(rows.where(F.col("is_test"))))
-    report.write.mode("overwrite").parquet(f"{path}-report")
+    report.write.mode("errorifexists").parquet(f"{path}-report")
     saved = spark.read.parquet(f"{path}-report")
     for r in saved.collect():
         log.info("%s", r.asDict())
@@ -166,7 +180,7 @@ def run_load_or_train_model(
     prebuilt_path = prebuilt_path or spark.conf.get("flightops.model.prebuiltPath", None)
     if use_prebuilt and prebuilt_path and path_exists(spark, f"{prebuilt_path}/metadata"):
         model = CancellationModel.load(prebuilt_path)
-        model.save(model_path(spark, data_dir))
+        save_version(spark, model, model_store(spark, data_dir))
         rows = split_rows(spark, data_dir)
         return evaluation.classification_report(model.predict(rows.where(F.col("is_test"))))
     return run_train_cancellation_model(spark, data_dir)

@@ -57,3 +57,11 @@ def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     found = fs.globStatus(hpath)
     return [] if found is None else [str(st.getPath().toString()) for st in found]
+
+
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Create an empty ``_COMPLETE`` marker in ``folder`` once everything in it is written."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/_COMPLETE")
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.create(hpath, False).close()

@@ -149,12 +149,13 @@ def _csv_options(writer_or_reader):
 
 
 def write_prepared_csv(df: DataFrame, path: str) -> None:
-    """Write the training set as a CSV folder with one header line per file, replacing ``path``.
+    """Write the training set as a new CSV folder at ``path``, one header line per file.
 
     Every task writes its own file, so the export is as parallel as the data; nothing is
-    gathered on one machine.
+    gathered on one machine. An existing ``path`` is never replaced: the write fails instead,
+    and jobs give each run's output a new folder.
     """
-    _csv_options(df.select(*TRAINING_COLUMNS).write.mode("overwrite")).csv(path)
+    _csv_options(df.select(*TRAINING_COLUMNS).write.mode("errorifexists")).csv(path)
 
 
 def read_prepared_csv(spark: SparkSession, path: str) -> DataFrame:

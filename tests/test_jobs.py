@@ -102,12 +102,11 @@ def test_score_request_stream_equals_table(spark, scored_table):
 
 
 def test_prebuilt_model_is_installed(spark, scored_table):
-    from flightops.model.boosted import CancellationModel
     from flightops.session import new_folder
 
     data_dir = scale_dir("sf0.01")
     prebuilt = new_folder(spark, "prebuilt")
-    CancellationModel.load(training.model_path(spark, data_dir)).save(prebuilt)
+    training.current_model(spark, data_dir).save(prebuilt)
     report = training.run_load_or_train_model(spark, data_dir, use_prebuilt=True, prebuilt_path=prebuilt)
     labels = [r["label"] for r in report.collect()]
     assert labels == ["Not-cancelled", "Cancelled", "accuracy", "macro avg", "weighted avg"]

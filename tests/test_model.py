@@ -80,7 +80,8 @@ def test_full_model_round_trip_and_identical_features(spark, full_model):
     rows, model = full_model
     path = new_folder(spark, "model-test")
     model.save(path)
-    model.save(path)  # replacing an earlier save
+    with pytest.raises(Exception):
+        model.save(path)  # an existing folder is never replaced
     loaded = CancellationModel.load(path)
     assert loaded.encoding == model.encoding
     first = model.probability(rows).withColumnRenamed("p_cancelled", "p_original")

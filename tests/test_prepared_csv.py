@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime
 
+import pytest
+
 from flightops.model.dataset import clean_rows, train_test_split
 from flightops.operators.prepare import TRAINING_SCHEMA
 from flightops.session import new_folder
@@ -69,7 +71,8 @@ def test_csv_round_trip_keeps_values(spark):
     df = spark.createDataFrame(rows, TRAINING_SCHEMA)
     path = new_folder(spark, "csv-test")
     write_prepared_csv(df, path)
-    write_prepared_csv(df, path)  # overwriting keeps one copy
+    with pytest.raises(Exception):
+        write_prepared_csv(df, path)  # an existing folder is never replaced
     back = read_prepared_csv(spark, path)
     assert back.schema == df.schema
     assert sorted(back.collect(), key=repr) == sorted(df.collect(), key=repr)
