@@ -76,6 +76,11 @@ def run_scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return scaling_factors(rows.where(~F.col("is_test")), index)
 
 
+def vocabulary(spark: SparkSession, data_dir: str) -> CategoryEncoding:
+    """The codes of the clean training rows, as the one-split and full models see them."""
+    return fit_encoding(clean(spark, data_dir))
+
+
 def stump(spark: SparkSession, data_dir: str) -> tuple[StumpModel, CategoryEncoding, DataFrame]:
     """The one-split model fitted on the train rows, its vocabulary and the split clean rows."""
     rows = split_rows(spark, data_dir)
