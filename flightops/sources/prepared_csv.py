@@ -37,6 +37,9 @@ MISSING_TOKENS = (
     "null",
 )
 
+# The missing-value tokens as a SQL list of string literals.
+_SQL_TOKENS = ", ".join("'" + t.replace("\\", "\\\\").replace("'", "\\'") + "'" for t in MISSING_TOKENS)
+
 INTEGER_COLUMNS = (
     "flightnum",
     "crsdeptime",
@@ -90,10 +93,11 @@ def type_prepared_fields(fields: DataFrame, keys: list[str]) -> DataFrame:
     ``905.0``; ``fl_date`` reads ``yyyy-mm-dd``; codes stay as written. Each step is its own
     projection, so every intermediate value is computed once per row. ``keys`` pass through.
     """
+    # One SQL expression per column keeps plan building cheap; the token list is a hashed set.
     present = fields.select(
         *keys,
         *[
-            F.when(~F.col(c).isin(*MISSING_TOKENS) & (F.col(c) != ""), F.col(c)).alias(c)
+            F.expr(f"CASE WHEN `{c}` NOT IN ({_SQL_TOKENS}) AND `{c}` <> '' THEN `{c}` END").alias(c)
             for c in TRAINING_COLUMNS
         ],
     )
