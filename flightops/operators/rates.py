@@ -130,6 +130,32 @@ def rate_by_week_hour(df: DataFrame) -> DataFrame:
     return event_rate(df, keys).orderBy("week", "hour")
 
 
+def storm_days(
+    df: DataFrame, factor: float = 5.0, min_cancelled: int = 5, label: str = LABEL
+) -> DataFrame:
+    """Airport-days whose cancellation rate is at least ``factor`` times the airport's overall
+    rate, with at least ``min_cancelled`` cancellations: the storm days that cancel many flights
+    at one airport.
+
+    One aggregate per (date, origin); the airport totals are a window over that aggregated
+    table, which holds at most one row per calendar day for each airport, so a hub airport's
+    rows never meet in one task.
+    """
+    days = event_rate(df, {"fl_date": flight_date(), "origin": F.col("origin")}, label, keep_zero=True)
+    airport = Window.partitionBy("origin")
+    with_airport = days.withColumn(
+        "origin_percent",
+        percent(F.sum("count_cancelled").over(airport), F.sum("count_total").over(airport)),
+    )
+    storms = with_airport.where(
+        (F.col("count_cancelled") >= min_cancelled)
+        & (F.col("cancelled_percent") >= F.lit(factor) * F.col("origin_percent"))
+    )
+    return storms.select(
+        "fl_date", "origin", "count_total", "count_cancelled", "cancelled_percent", "origin_percent"
+    ).orderBy(F.desc("count_cancelled"), "fl_date", "origin")
+
+
 def directed_routes(df: DataFrame, label: str = LABEL) -> DataFrame:
     """Cancelled flights per directed route (origin then dest, as stored), most first."""
     cancelled = df.where(
@@ -311,6 +337,25 @@ RATE_BY_CARRIER_MONTH_SQL = _rate_sql({"uniquecarrier": "uniquecarrier", "month"
 RATE_BY_DAY_OF_WEEK_SQL = _rate_sql({"dayofweek": "dayofweek"}, "dayofweek")
 RATE_BY_WEEK_HOUR_SQL = _rate_sql({"week": SQL_ISO_WEEK, "hour": SQL_TEXT_HOUR}, "week, hour")
 
+STORM_DAYS_SQL = f"""
+WITH days AS (
+  SELECT {SQL_FLIGHT_DATE} AS fl_date, origin, CAST(count(*) AS BIGINT) AS count_total,
+         CAST(count(*) FILTER (WHERE cancelled = 1) AS BIGINT) AS count_cancelled
+  FROM flights
+  WHERE {SQL_FLIGHT_DATE} IS NOT NULL AND origin IS NOT NULL
+  GROUP BY 1, 2
+), rated AS (
+  SELECT *, CAST(count_cancelled AS DOUBLE) / CAST(count_total AS DOUBLE) * 100 AS cancelled_percent,
+         CAST(sum(count_cancelled) OVER (PARTITION BY origin) AS DOUBLE)
+           / CAST(sum(count_total) OVER (PARTITION BY origin) AS DOUBLE) * 100 AS origin_percent
+  FROM days
+)
+SELECT fl_date, origin, count_total, count_cancelled, cancelled_percent, origin_percent
+FROM rated
+WHERE count_cancelled >= 5 AND cancelled_percent >= 5.0 * origin_percent
+ORDER BY count_cancelled DESC, fl_date, origin
+"""
+
 DIRECTED_ROUTES_SQL = """
 SELECT origin || dest AS route, CAST(count(*) AS BIGINT) AS count_cancelled
 FROM flights

@@ -98,6 +98,11 @@ def run_rate_by_week_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.rate_by_week_hour(flights(spark, data_dir))
 
 
+def run_storm_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airport-days with at least five cancellations at five times the airport's usual rate."""
+    return rates.storm_days(flights(spark, data_dir))
+
+
 def run_directed_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.directed_routes(flights(spark, data_dir))
 

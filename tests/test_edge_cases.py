@@ -279,3 +279,16 @@ def test_scan_limit_equals_plain_ordered_limit(spark):
         got = [tuple(r) for r in scan_limit(df, n).collect()]
         want = [tuple(r) for r in df.select(*SLICE_ORDER, "cancelled").orderBy(*order).limit(n).collect()]
         assert [r[:-1] for r in got] == [r[:-1] for r in want], n
+
+
+def test_storm_days(spark):
+    # Flights made up for the test: airport AAA cancels 1 in 100 on ordinary days and 6 of 10
+    # on 2010-02-01; airport BBB cancels 6 of 10 every day, so no day of it stands out.
+    rows = []
+    for day in range(2, 12):
+        rows += [(2010, 2, day, "AAA", 1 if i == 0 else 0) for i in range(100)]
+        rows += [(2010, 2, day, "BBB", 1 if i < 6 else 0) for i in range(10)]
+    rows += [(2010, 2, 1, "AAA", 1 if i < 6 else 0) for i in range(10)]
+    df = spark.createDataFrame(rows, "year int, month int, dayofmonth int, origin string, cancelled int")
+    got = [(str(r["fl_date"]), r["origin"], r["count_total"], r["count_cancelled"]) for r in rates.storm_days(df).collect()]
+    assert got == [("2010-02-01", "AAA", 10, 6)]
