@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+WHITE_SPACE = "".join(chr(c) for c in range(0x3001) if chr(c).isspace())
 # Distinct pieces that a task remembers before it starts afresh.
 MAX_PIECES = 400_000
 
@@ -43,36 +45,38 @@ class Vocabulary:
         for token in [*tokens.values(), *special.values()]:
             pair = np.frombuffer(token, np.uint8)
             self.inside[pair[:-1], pair[1:]] = True
-        self.bytes_of = [(tokens | special).get(i, b"") for i in range(max(tokens | special) + 1)]
-        self.cut = re.compile(self.cut_pattern())
-        self.known: dict[str, list[int]] = {}
+        every = tokens | special
+        self.bytes_of = [every.get(i, b"") for i in range(max(every) + 1)]
+        self.piece = re.compile(self.piece_pattern())
+        self.known: dict[str, bytes] = {}
 
-    def cut_pattern(self) -> str:
-        """Where to cut: between a visible ASCII character and white space that no token joins.
+    def piece_pattern(self) -> str:
+        """A pattern for the pieces between certain cuts.
 
-        Vocabularies of this kind first split text into words, and how a run of white space is split
-        depends on what follows. A cut before the whole run leaves that as it is.
+        Cuts are made only before a run of white space, because how such a run is split into words
+        depends on all of it and on what follows. Where some token has the run's first byte after the
+        last byte of the character before it, or where that can't be told, the piece goes on.
         """
-        after = []
-        for space in " \n\t\r":
-            left = [b for b in range(33, 127) if not self.inside[b, ord(space)]]
-            if left:
-                after.append(f"(?<=[{''.join(re.escape(chr(b)) for b in left)}])(?={re.escape(space)})")
-        return "|".join(after) or r"(?!)"
-
-    def encode(self, text: str) -> list[int]:
-        pieces = self.cut.split(text)
-        new = [p for p in dict.fromkeys(pieces) if p not in self.known]
+        solid = np.arange(33, 256)
+        ascii_space = [c for c in WHITE_SPACE if c < "\x80" and not self.inside[33:127, ord(c)].any()]
+        joined = "".join(c for c in WHITE_SPACE if c not in ascii_space)
+        loose = {int(b) for b in solid if self.inside[b, [ord(c) for c in ascii_space]].any()}
+        wide = (chr(c) for c in range(0x80, 0x10000) if not 0xD800 <= c < 0xE000)
+        unsure = "".join(c for c in wide if c.encode()[-1] in loose and not c.isspace())
+        unsure = f"(?<=[{re.escape(unsure)}\U00010000-\U0010FFFF])"
+        return rf"\s*\S+(?:(?:[{re.escape(joined)}]|{unsure}\s)\s*\S*)*|\s+"
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a text as 32-bit integers."""
+        pieces = self.piece.findall(text)
+        new = list(set(pieces).difference(self.known))
         if new:
             if len(self.known) + len(new) > MAX_PIECES:
                 self.known.clear()
-                new = list(dict.fromkeys(pieces))
+                new = list(set(pieces))
             encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.known.update((p, e.ids) for p, e in zip(new, encoded))
-        ids: list[int] = []
-        for p in pieces:
-            ids += self.known[p]
-        return ids
+            self.known.update((p, array("i", e.ids).tobytes()) for p, e in zip(new, encoded))
+        return b"".join(map(self.known.__getitem__, pieces))
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(map(self.bytes_of.__getitem__, ids.tolist())).decode("utf-8", "replace")
@@ -99,13 +103,9 @@ def encode_texts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def encode(texts: pa.Array) -> pa.Array:
         words = vocabulary(content.value)
-        bounds, flat = [0], []
-        for text in texts:
-            ids = words.encode(text.as_py() or "")
-            flat.append(np.array(ids, np.int32))
-            bounds.append(bounds[-1] + len(ids))
-        values = np.concatenate(flat) if flat else np.zeros(0, np.int32)
-        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values))
+        ids = [words.encode(text.as_py() or "") for text in texts]
+        bounds = np.cumsum([0, *map(len, ids)]) // 4
+        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
 
     return docs.withColumn("token_ids", F.arrow_udf(encode, "array<int>")("text"))
 

@@ -165,15 +165,16 @@ class InvertedIndex:
         order = np.argsort(every, kind="stable")
         self.owners = owner[order]
         every = every[order]
-        new = np.flatnonzero(np.append(True, every[1:] != every[:-1]))
+        new = np.flatnonzero(np.append(len(every) > 0, every[1:] != every[:-1]))
         self.tokens = every[new]
         self.bounds = np.append(new, len(every))
 
     def search(self, query: np.ndarray, percent: int) -> np.ndarray:
         """Which sets are similar to ``query``, by their place."""
-        place = np.searchsorted(self.tokens, query)
-        place = place[place < len(self.tokens)]
-        place = place[np.isin(self.tokens[place], query, assume_unique=True)]
+        if not len(self.tokens):
+            return np.zeros(0, np.int64)
+        place = np.minimum(np.searchsorted(self.tokens, query), len(self.tokens) - 1)
+        place = place[self.tokens[place] == query]
         needed = -(-percent * len(query) // 100)  # what any similar set shares at least
         if len(place) < needed:
             return np.zeros(0, np.int64)
@@ -293,3 +294,16 @@ def set_bytes(texts: pa.Array, size: int) -> pa.Array:
         sets, bounds = shingle_sets(data, offsets, size)
         made += [sets[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
     return pa.array(made, pa.binary())
+
+
+def keep_one_of_each(docs: DataFrame, percent: int = 80, shingle_words: int = 5) -> DataFrame:
+    """One document of each group of similar documents, with all its columns.
+
+    The smallest ``doc_id`` stays. Documents without words have no group and all stay. Of rows that
+    repeat an id and a text one stays. Rows with a null id stay unless their group has another id.
+    """
+    found = similar_documents(docs, percent, shingle_words)
+    stay = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("stays")).distinct()
+    packed = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("own"))
+    kept = packed.join(stay.hint("shuffle_hash"), F.col("own").eqNullSafe(F.col("stays")), "left_semi")
+    return kept.select("doc.*").dropDuplicates(["doc_id", "text"])

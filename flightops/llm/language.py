@@ -18,6 +18,8 @@ from flightops.llm.text import LOWER, SPACE, pieces
 
 UNKNOWN = "und"
 FEATURES = 2048
+# A text with so few n-grams can't come near a centroid, so less is asked of it.
+SHORT = 500
 # Rows of each language that the fit reads, and the largest sample in all.
 ROWS_PER_LANGUAGE = 500
 MAX_SAMPLE = 20_000
@@ -66,7 +68,9 @@ class LanguageModel:
         cosines = self.vectors(counts) @ self.centroids.T
         best = cosines.argmax(axis=1)
         score = np.clip(cosines[np.arange(len(best)), best], 0.0, 1.0)
-        return [self.languages[b] for b in best], score.astype(float), score < self.floors[best]
+        grams = counts.sum(axis=1)
+        floor = self.floors[best] * np.sqrt(grams / (grams + SHORT))
+        return [self.languages[b] for b in best], score.astype(float), score < floor
 
 
 def spherical_kmeans(x: np.ndarray, k: int, rounds: int = 20) -> tuple[np.ndarray, np.ndarray]:

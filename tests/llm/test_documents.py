@@ -90,7 +90,7 @@ def spoken(lang: str, k: int) -> str:
 def test_language_on_held_out_texts(spark):
     train = spark.createDataFrame([(spoken(x, k), x) for x in SPEECH for k in range(40)], "text string, lang string")
     model = fit_language_model(train.union(spark.createDataFrame([(None, "en"), ("a b", None)], train.schema)))
-    test = [(k, spoken(x, k), x) for x in SPEECH for k in range(40, 60)]
+    test = [(1000 * j + k, spoken(x, k), x) for j, x in enumerate(SPEECH) for k in range(40, 60)]
     odd = [(100, None, "und"), (101, "12 %% 3\n", "und"), (102, "", "und"), (103, "the house " * 30_000, "en")]
     docs = spark.createDataFrame(test + odd, "doc_id bigint, text string, score string")
     found = identify_language(docs.withColumn("near", F.lit(1)), model)
