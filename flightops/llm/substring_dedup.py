@@ -38,11 +38,13 @@ def gather(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndar
 class Block:
     """The documents of one block with the runs of windows that share an anchor.
 
-    Everything here depends on the rows alone, not on their order, so each pass over a block finds
-    the same anchors in the same order.
+    Rows are sorted first, as a shuffle may deliver them in any order. So each pass over a block
+    finds the same runs in the same order.
     """
 
     def __init__(self, rows: pa.Table, length: int, buckets: int):
+        rows = rows.select(["doc_id", "text"]).sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        self.rows = rows
         self.data, self.offsets = utf8(rows["text"])
         self.ids = rows["doc_id"].combine_chunks().fill_null(NO_ID).to_numpy(zero_copy_only=False)
         self.length = length
@@ -265,7 +267,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
         bits = replies.filter(pa.compute.equal(replies["step"], 1))
         least = replies.filter(pa.compute.equal(replies["step"], 2))
         left, removed, spans = cut_texts(block, repeated_in(bits, block), answers(least))
-        columns = [table["doc_id"], pa.array(left, pa.binary()), np.diff(block.offsets), removed, spans]
+        columns = [block.rows["doc_id"], pa.array(left, pa.binary()), np.diff(block.offsets), removed, spans]
         return pa.table(columns, ["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
     asked = blocks.groupBy("block").applyInArrow(send_anchors, ASKED)

@@ -5,13 +5,14 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from flightops.llm.components import connected_components
 from flightops.llm.decontaminate import find_passages, remove_contaminated
 from flightops.llm.jaccard_join import similar_documents
-from flightops.llm.substring_dedup import remove_repeated_strings
+from flightops.llm.substring_dedup import Block, remove_repeated_strings
 from flightops.llm.suffixes import DEPTH, suffix_order
 from tests.llm import plain
 
@@ -48,6 +49,14 @@ def test_repeated_strings_match_plain_version(spark, seed):
     assert got == plain.repeated_bytes(texts)
 
 
+def test_block_does_not_depend_on_row_order():
+    draw = random.Random(4)
+    texts = [" ".join(words(draw, 9000)) for _ in range(6)]
+    table = pa.table({"doc_id": list(range(6)), "text": texts})
+    one, two = Block(table, 50, 3), Block(table.take([4, 1, 5, 0, 3, 2]), 50, 3)
+    assert (one.runs.start == two.runs.start).all() and (one.anchors == two.anchors).all()
+
+
 def test_repeated_strings_with_repeated_and_null_ids(spark):
     text = "the same long sentence in every one of these made-up rows, more than fifty bytes"
     docs = spark.createDataFrame([(1, text), (1, text), (2, text), (None, text), (None, None)], DOCS)
