@@ -12,6 +12,7 @@ of the network, whose parameters are averaged over the blocks of a round.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -267,17 +268,22 @@ def score_documents(docs: DataFrame, training: Column, shape: ModelShape = Model
         of = classes.of(keys)
         own = LogBilinear(shape, classes.size).with_parameters(start)
         own.train(of, contexts(of, bounds, shape.context))
-        return pa.table([pa.array([own.parameters().tolist()], pa.list_(pa.float32()))], ["learned"])
+        return pa.table([table["block"][:1], pa.array([own.parameters().tobytes()], pa.binary())], ["block", "learned"])
+
+    def add(table: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(x, np.float32).astype(float) for x in table["learned"].to_pylist())
+        return pa.table([pa.array([len(table)], pa.int64()), pa.array([total.tobytes()], pa.binary())], ["n", "total"])
+
+    # Parameters are added up in about as many groups as each group has blocks.
+    group = F.col("block") % math.isqrt(parts)
 
     for turn in range(shape.rounds):
         start = model.parameters()
         part = blocks.where(F.col("train") & (F.col("block") % shape.rounds == turn))
-        learned = part.groupBy("block").applyInArrow(fit, "learned array<float>")
-        mean = learned.select(F.posexplode("learned").alias("pos", "x")).groupBy("pos").agg(F.avg("x")).collect()
-        if mean:
-            flat = start.copy()
-            flat[[p for p, _ in mean]] = [x for _, x in mean]
-            model.with_parameters(flat)
+        learned = part.groupBy("block").applyInArrow(fit, "block int, learned binary")
+        sums = learned.groupBy(group.alias("group")).applyInArrow(add, "n bigint, total binary").collect()
+        if sums:
+            model.with_parameters(sum(np.frombuffer(r["total"]) for r in sums) / sum(r["n"] for r in sums))
 
     def score(table: pa.Table, replies: pa.Table) -> pa.Table:
         keys, bounds = token_keys(table["text"])
