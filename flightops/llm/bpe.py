@@ -8,6 +8,7 @@ encoded once in a task and its ids are reused.
 from __future__ import annotations
 
 import json
+import os
 import re
 from array import array
 from functools import lru_cache
@@ -19,8 +20,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 WHITE_SPACE = "".join(chr(c) for c in range(0x3001) if chr(c).isspace())
-# Distinct pieces that a task remembers before it starts afresh.
-MAX_PIECES = 400_000
+# Distinct pieces that a task remembers before it drops those not used lately.
+MAX_PIECES = 600_000
+# Texts that are encoded together.
+TEXTS = 100
 
 
 def byte_symbols() -> dict[str, int]:
@@ -47,36 +50,56 @@ class Vocabulary:
             self.inside[pair[:-1], pair[1:]] = True
         every = tokens | special
         self.bytes_of = [every.get(i, b"") for i in range(max(every) + 1)]
+        self.length = np.array([len(t) for t in self.bytes_of])
         self.piece = re.compile(self.piece_pattern())
+        self.certain = {c for c in " \t\n\r\f\v" if len(self.piece.findall(f"a{c}a")) == 2}
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def piece_pattern(self) -> str:
         """A pattern for the pieces between certain cuts.
 
         Cuts are made only before a run of white space, because how such a run is split into words
-        depends on all of it and on what follows. Where some token has the run's first byte after the
-        last byte of the character before it, or where that can't be told, the piece goes on.
+        depends on all of it and on what follows. If some token has the run's first byte after a byte
+        of a visible character, or the run begins with white space beyond ASCII, the piece goes on.
         """
-        solid = np.arange(33, 256)
-        ascii_space = [c for c in WHITE_SPACE if c < "\x80" and not self.inside[33:127, ord(c)].any()]
-        joined = "".join(c for c in WHITE_SPACE if c not in ascii_space)
-        loose = {int(b) for b in solid if self.inside[b, [ord(c) for c in ascii_space]].any()}
-        wide = (chr(c) for c in range(0x80, 0x10000) if not 0xD800 <= c < 0xE000)
-        unsure = "".join(c for c in wide if c.encode()[-1] in loose and not c.isspace())
-        unsure = f"(?<=[{re.escape(unsure)}\U00010000-\U0010FFFF])"
-        return rf"\s*\S+(?:(?:[{re.escape(joined)}]|{unsure}\s)\s*\S*)*|\s+"
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a text as 32-bit integers."""
-        pieces = self.piece.findall(text)
-        new = list(set(pieces).difference(self.known))
-        if new:
-            if len(self.known) + len(new) > MAX_PIECES:
-                self.known.clear()
-                new = list(set(pieces))
-            encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.known.update((p, array("i", e.ids).tobytes()) for p, e in zip(new, encoded))
-        return b"".join(map(self.known.__getitem__, pieces))
+        certain = [c for c in WHITE_SPACE if c < "\x80" and not self.inside[33:127, ord(c)].any()]
+        crossed = re.compile(rf"[^\s\ufffd][{re.escape(''.join(certain))}]|^\ufffd\s")
+        texts = (t.decode("utf-8", "replace") for t in self.bytes_of if len(t) > 1)
+        certain = [] if any(crossed.search(t) for t in texts) else certain
+        joined = "".join(c for c in WHITE_SPACE if c not in certain)
+        return rf"\s*\S+(?:[{re.escape(joined)}]\s*\S*)*|\s+"
+
+    def learn(self, pieces: list[str]) -> None:
+        """Encode pieces not seen before.
+
+        Pieces that begin with white space and end without can stand in one text, as every border
+        between them is a certain cut. The lengths of the tokens tell where each piece's ids end.
+        """
+        inner = [p for p in pieces if p[0] in self.certain and not p[-1].isspace()]
+        rest = list(set(pieces).difference(inner))
+        encoded = self.tokenizer.encode_batch_fast(["".join(inner), *rest], add_special_tokens=False)
+        ids = np.array(encoded[0].ids, np.int32)
+        ends = np.cumsum([len(p.encode()) for p in inner])
+        cuts = np.searchsorted(np.cumsum(self.length[ids]), ends) + 1 if inner else []
+        data, at = ids.tobytes(), 0
+        for piece, cut in zip(inner, (4 * np.asarray(cuts, int)).tolist()):
+            self.known[piece] = data[at:cut]
+            at = cut
+        self.known.update((p, array("i", e.ids).tobytes()) for p, e in zip(rest, encoded[1:]))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as 32-bit integers."""
+        split = [self.piece.findall(text) for text in texts]
+        new = set().union(*split).difference(self.known)
+        if len(self.known) + len(new) > MAX_PIECES:  # keep what was used since the last time
+            self.older, self.known = self.known, {}
+            new = set().union(*split)
+        used = new.intersection(self.older)
+        self.known.update((p, self.older[p]) for p in used)
+        if len(used) < len(new):
+            self.learn(list(new - used))
+        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(map(self.bytes_of.__getitem__, ids.tolist())).decode("utf-8", "replace")
@@ -84,6 +107,7 @@ class Vocabulary:
 
 @lru_cache(maxsize=2)
 def vocabulary(content: str) -> Vocabulary:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task for each core
     return Vocabulary(content)
 
 
@@ -103,7 +127,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def encode(texts: pa.Array) -> pa.Array:
         words = vocabulary(content.value)
-        ids = [words.encode(text.as_py() or "") for text in texts]
+        ids = [x for at in range(0, len(texts), TEXTS) for x in words.encode([t.as_py() or "" for t in texts[at : at + TEXTS]])]
         bounds = np.cumsum([0, *map(len, ids)]) // 4
         return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
 
