@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from flightops.llm.anchors import anchor_runs
 from flightops.llm.suffixes import MAX_BLOCK, equal_to_next, suffix_order
-from flightops.llm.text import mix, powers, utf8
+from flightops.llm.text import span_hashes, utf8
 
 NO_ID = np.iinfo(np.int64).max
 ASKED = "block int, bucket int, data binary"
@@ -68,10 +68,7 @@ class Block:
         """Runs whose anchor is repeated; the distinct stretch each one has; a run for each stretch."""
         own = np.flatnonzero(repeated[self.group])
         start, end = self.runs.start[own], self.runs.start[own] + self.runs.count[own] + self.length - 1
-        power, inverse = powers(len(self.data) + 1)
-        prefix = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum((self.data + np.uint64(1)) * power[: len(self.data)], out=prefix[1:])
-        text = mix((prefix[end] - prefix[start]) * inverse[start])
+        text = span_hashes(self.data, start, end)
         # Bucket first, so that each bucket's stretches are one slice.
         key = np.rec.fromarrays([self.bucket[own], text, end - start])
         _, first, distinct = np.unique(key, return_index=True, return_inverse=True)
@@ -156,10 +153,7 @@ def first_documents(rows: pa.Table, length: int) -> pa.Table:
     text = np.concatenate([s[3] for s in sent])
     size = count + length - 1
     start = starts_of(size)
-    power, inverse = powers(len(text) + 1)
-    prefix = np.zeros(len(text) + 1, np.uint64)
-    np.cumsum((text + np.uint64(1)) * power[: len(text)], out=prefix[1:])
-    print_of = mix((prefix[start[1:]] - prefix[start[:-1]]) * inverse[start[:-1]])
+    print_of = span_hashes(text, start[:-1], start[1:])
     order = np.lexsort((print_of, anchor))
     new = np.ones(len(order), bool)
     new[1:] = (anchor[order][1:] != anchor[order][:-1]) | (print_of[order][1:] != print_of[order][:-1])
@@ -234,7 +228,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
     ``n_bytes``, ``n_removed`` and ``n_spans`` (runs of removed bytes). Other columns are left out.
     """
     spark = docs.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col("doc_id").cast("bigint"), "text")
     blocks = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int"))
     blocks = blocks.repartition(parts, "block")

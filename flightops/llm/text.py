@@ -75,6 +75,23 @@ def pieces(texts: pa.Array, size: int = PIECE_BYTES, rows: int = PIECE_ROWS) ->
         at = to
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of byte spans given in the order of their starts, with memory for a piece at a time."""
+    found = np.empty(len(starts), np.uint64)
+    at = 0
+    while at < len(starts):
+        base = starts[at]
+        to = int(np.searchsorted(starts, base + PIECE_BYTES))
+        a, b = starts[at:to] - base, ends[at:to] - base
+        part = data[base : base + b.max()]
+        power, inverse = powers(len(part) + 1)
+        prefix = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum((part + np.uint64(1)) * power[: len(part)], out=prefix[1:])
+        found[at:to] = mix((prefix[b] - prefix[a]) * inverse[a])
+        at = to
+    return found
+
+
 @dataclass
 class Words:
     """The words of some texts. Row ``i`` has words ``rows[i]`` to ``rows[i + 1]``."""
