@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightops.functions import flight_date
+from flightops.operators.lookups import bounded_broadcast
 
 LABEL = "cancelled"
 
@@ -146,13 +147,16 @@ def tag_issues(df: DataFrame, label: str = LABEL) -> DataFrame:
 
 
 def repeated_rows(df: DataFrame) -> DataFrame:
-    """Rows that occur more than once, with ``copies`` = how often each occurs.
+    """Rows that occur more than once, with ``copies`` (how often) and the tag ``issues``.
 
-    Grouping on every column is a shuffle, but each task aggregates its own copies first, so a
-    row repeated millions of times sends one partial count per task.
+    Hashes of the rows are counted first; only rows whose hash repeats are then grouped on every
+    column.
     """
-    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
-    return counted.where(F.col("copies") > 1)
+    row_hash = F.xxhash64(*df.columns)
+    repeated = df.groupBy(row_hash.alias("_hash")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    suspects = df.withColumn("_hash", row_hash).join(bounded_broadcast(repeated), "_hash", "left_semi")
+    counted = suspects.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+    return counted.where(F.col("copies") > 1).withColumn("issues", F.array(F.lit("repeated_row")))
 
 
 def issue_counts(tagged: DataFrame, repeated: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightops.operators.lookups import bounded_broadcast
 from flightops.functions import (
     departure_hour,
     directed_route,
@@ -185,8 +186,7 @@ def top_routes(df: DataFrame, n: int = 10) -> DataFrame:
 def top_carriers(df: DataFrame, carriers: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` carriers with the highest rate, with trimmed display names.
 
-    Only the ``n`` ranked rows meet the lookup, so the join input is bounded by ``n`` and the
-    broadcast side is the ranked result, not the lookup.
+    Only the ``n`` ranked rows meet the lookup, which is broadcast if its size allows.
     """
     order = [F.desc("cancelled_percent"), F.asc("uniquecarrier")]
     top = _top(event_rate(df, ["uniquecarrier"]), order, n)
@@ -194,10 +194,23 @@ def top_carriers(df: DataFrame, carriers: DataFrame, n: int = 10) -> DataFrame:
         F.col("code").alias("uniquecarrier"),
         F.regexp_replace(F.col("description"), r"(?U)^\s+|\s+$", "").alias("name"),
     )
-    joined = names.join(F.broadcast(top), "uniquecarrier", "right")
+    joined = top.join(bounded_broadcast(names), "uniquecarrier", "left")
     return joined.select("rank", "uniquecarrier", "name", *RATE_COLUMNS).orderBy("rank")
 
 
+def delay_cause_summary(df: DataFrame) -> DataFrame:
+    """Minutes of arrival delay by cause, per carrier and year; a missing cause counts as 0."""
+    causes = {
+        "carrier_minutes": "carrierdelay",
+        "weather_minutes": "weatherdelay",
+        "nas_minutes": "nasdelay",
+        "security_minutes": "securitydelay",
+        "late_aircraft_minutes": "lateaircraftdelay",
+    }
+    minutes = [F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(name) for name, c in causes.items()]
+    return df.where(F.col("uniquecarrier").isNotNull()).groupBy("uniquecarrier", "year").agg(*minutes)
+
+
 def route_direction_balance(df: DataFrame, label: str = LABEL) -> DataFrame:
     """Cancelled flights each way on every merged route with at least one cancellation.
 

@@ -2,37 +2,37 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from flightops.operators import approx, lookups, prepare, profiling, rates
 from flightops.session import new_folder
-from flightops.sources.tables import FLIGHT_COLUMNS, require_columns, scan_limit, table_from_folder
-
-log = logging.getLogger("flightops.exploration")
-
+from flightops.sources.tables import FLIGHT_COLUMNS, require_columns, scan_limit, scan_table, table_from_folder
 
 def flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flight table of ``data_dir``, checked for the columns the jobs need."""
+    """The flight table, checked for the columns the jobs need.
+
+    ``data_dir`` is a folder of tables or, without any slash, the name of a catalog table.
+    """
+    if "/" not in data_dir:
+        return scan_table(spark, data_dir)
     return require_columns(table_from_folder(spark, data_dir, "flights"), FLIGHT_COLUMNS, "flights")
 
 
 def report_table(df: DataFrame) -> None:
-    """Log the table's column names and types (metadata), its row count and the columns that
+    """Print the table's column names and types (metadata), its row count and the columns that
     have nulls among cancelled flights; the counts come from one aggregate pass."""
     rows, nulls = profiling.table_report(df)
-    log.info("flights: %d rows", rows)
+    print(f"flights: {rows} rows")
     for f in df.schema.fields:
-        log.info("  %s %s", f.name, f.dataType.simpleString())
+        print(f"  {f.name} {f.dataType.simpleString()}")
     for name, count in nulls.items():
         if count > 0:
-            log.info("  null among cancelled flights: %s (%d)", name, count)
+            print(f"  null among cancelled flights: {name} ({count})")
 
 
 def run_explore_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rates by carrier, year, ISO week and merged route, and cancelled counts per directed
-    route, as one (report, key) table; the table's schema, size and unusable columns are logged."""
+    route, as one (report, key) table; the table's schema, size and unusable columns are printed."""
     df = flights(spark, data_dir)
     report_table(df)
     return rates.exploration_rates(df)
@@ -146,7 +146,7 @@ def run_flight_quality_check(spark: SparkSession, data_dir: str, out: str | None
     out = out or new_folder(spark, "flight-issues")
     profiling.tag_issues(df).write.mode("errorifexists").parquet(f"{out}/tagged")
     profiling.repeated_rows(df).write.mode("errorifexists").parquet(f"{out}/repeated")
-    log.info("offending flight rows written to %s", out)
+    print(f"offending flight rows written to {out}")
     return profiling.issue_counts(
         spark.read.parquet(f"{out}/tagged"), spark.read.parquet(f"{out}/repeated")
     )
@@ -191,3 +191,8 @@ def run_approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_approx_elapsed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_elapsed_quantiles(flights(spark, data_dir))
+
+
+def run_delay_cause_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes of arrival delay by cause, per carrier and year."""
+    return rates.delay_cause_summary(flights(spark, data_dir))

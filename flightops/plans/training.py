@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,16 +17,16 @@ from flightops.model.boosted import (
     load_or_train,
     save_version,
 )
-from flightops.model.encoding import CategoryEncoding, category_index, fit_encoding, sparse_features
+from flightops.functions import hash_below
+from flightops.model.encoding import CATEGORICAL, NUMERIC, CategoryEncoding, category_index, fit_encoding, sparse_features
 from flightops.model.scaling import scaling_factors
 from flightops.model.stump import StumpModel, fit_stump
+from flightops.operators.prepare import TRAINING_COLUMNS, drop_incomplete
+from flightops.plans import preparation
 from flightops.session import new_folder, path_exists, scratch_root
 from flightops.sources.prepared_csv import parse_prepared_lines
 from flightops.sources.tables import table_from_folder
 
-log = logging.getLogger("flightops.training")
-
-
 def training_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_from_folder(spark, data_dir, "training_csv")
 
@@ -44,11 +43,14 @@ def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_store(spark: SparkSession, data_dir: str) -> str:
     """Folder of the saved versions of the cancellation model trained from ``data_dir``.
 
-    The name depends on the table folder, the library version and the boosting settings, so
-    a model saved by another version or with other settings is never picked up. Each training
-    run adds a version; scoring jobs load the newest.
+    The name depends on the table's folder and content, the library version and the boosting
+    settings, so a model fitted to other rows or in another way is never picked up. Each
+    training run adds a version; scoring jobs load the newest.
     """
-    key = "|".join([data_dir.rstrip("/"), __version__, repr(sorted(DEFAULT_PARAMS.items()))])
+    content = training_lines(spark, data_dir).agg(
+        F.count(F.lit(1)), F.sum(F.xxhash64("file_name", "line_no", "line").cast("decimal(38,0)"))
+    ).first()
+    key = "|".join([data_dir.rstrip("/"), repr(tuple(content)), __version__, repr(sorted(DEFAULT_PARAMS.items()))])
     tag = hashlib.sha1(key.encode()).hexdigest()[:16]
     return f"{scratch_root(spark)}/models/cancellation-{tag}"
 
@@ -136,12 +138,12 @@ def trained_model(spark: SparkSession, data_dir: str, reuse: bool = True) -> Can
 
 
 def run_model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the model to a fresh folder, load it back and score every clean row with both.
+    """Fit the model, save it to a fresh folder, load it back and score every clean row with both.
 
     Both models run in one plan: the original's outputs are kept, its intermediate columns
     dropped, and the loaded model scores the same rows again.
     """
-    model = trained_model(spark, data_dir)
+    model = train_model(split_rows(spark, data_dir))
     path = new_folder(spark, "model-roundtrip")
     model.save(path)
     loaded = CancellationModel.load(path)
@@ -155,19 +157,44 @@ def run_train_cancellation_model(spark: SparkSession, data_dir: str) -> DataFram
     """Training job: fit the full model, save it as one reloadable folder, report hold-out quality.
 
     The model is saved as a new version of the model kept for ``data_dir``; the report is
-    logged and written beside that version as Parquet.
+    printed and written beside that version as Parquet.
     """
-    rows = split_rows(spark, data_dir)
-    model = train_model(rows)
-    path = save_version(spark, model, model_store(spark, data_dir))
-    report = evaluation.classification_report(model.predict(rows.where(F.col("is_test"))))
-    report.write.mode("errorifexists").parquet(f"{path}-report")
+    return train_and_report(spark, split_rows(spark, data_dir), model_store(spark, data_dir))
+
+
+def train_and_report(spark: SparkSession, rows: DataFrame, store: str) -> DataFrame:
+    """Fit on the train rows of ``rows``, save the model in ``store`` and report on the test rows.
+
+    The rows are parsed once and kept until the report is written.
+    """
+    rows = rows.select(*CATEGORICAL, *NUMERIC, "cancelled", "is_test").persist()
+    try:
+        model = train_model(rows)
+        path = save_version(spark, model, store)
+        report = evaluation.classification_report(model.predict(rows.where(F.col("is_test"))))
+        report.write.mode("errorifexists").parquet(f"{path}-report")
+    finally:
+        rows.unpersist()
     saved = spark.read.parquet(f"{path}-report")
-    for r in saved.collect():
-        log.info("%s", r.asDict())
+    saved.show(truncate=False)
     return saved
 
 
+def run_retrain_from_flights(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Whole training run: catalog table, prepared CSV folder, model and hold-out report.
+
+    The flights of ``data_dir`` are loaded into the catalog table ``table`` (a new name unless
+    given), prepared from there, and the model is trained on what was written. Prepared rows have
+    no line numbers, so the split goes by their content; equal rows fall on the same side.
+    """
+    table = preparation.load_flight_table(spark, data_dir, table)
+    preparation.run_prepare_training_set(spark, table)
+    rows = drop_incomplete(preparation.current_training_set(spark, table), TRAINING_COLUMNS)
+    content = F.concat_ws(",", *(F.col(c).cast("string") for c in TRAINING_COLUMNS))
+    split = rows.withColumn("is_test", hash_below(dataset.SPLIT_PREFIX, content, dataset.TEST_FRACTION))
+    return train_and_report(spark, split, f"{scratch_root(spark)}/models/{table}")
+
+
 def run_load_or_train_model(
     spark: SparkSession,
     data_dir: str,
@@ -183,7 +210,9 @@ def run_load_or_train_model(
     if use_prebuilt is None:
         use_prebuilt = spark.conf.get("flightops.model.usePrebuilt", "no") == "yes"
     prebuilt_path = prebuilt_path or spark.conf.get("flightops.model.prebuiltPath", None)
-    if use_prebuilt and prebuilt_path and path_exists(spark, f"{prebuilt_path}/metadata"):
+    if use_prebuilt:
+        if not prebuilt_path or not path_exists(spark, f"{prebuilt_path}/metadata"):
+            raise FileNotFoundError(f"no prebuilt model at {prebuilt_path}")
         model = CancellationModel.load(prebuilt_path)
         save_version(spark, model, model_store(spark, data_dir))
         rows = split_rows(spark, data_dir)

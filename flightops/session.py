@@ -7,6 +7,7 @@ every executor can reach it and a lost executor does not lose it.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -65,3 +66,14 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
     hpath = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/_COMPLETE")
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     fs.create(hpath, False).close()
+
+
+def new_version(store: str) -> str:
+    """A new path in the folder ``store``. Names go by time, so the newest version sorts last."""
+    return f"{store.rstrip('/')}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_version(spark: SparkSession, store: str) -> str | None:
+    """Path of the newest complete version in ``store``, or None when there is none."""
+    marks = glob_paths(spark, f"{store.rstrip('/')}/*/_COMPLETE")
+    return max((m.rsplit("/", 1)[0] for m in marks), default=None)

@@ -149,9 +149,14 @@ def _csv_options(writer_or_reader):
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("dateFormat", "yyyy-MM-dd")
+        .option("multiLine", True)
     )
 
 
+# A code may hold a line break, so files are read whole; this keeps them small enough for a task.
+ROWS_PER_FILE = 1_000_000
+
+
 def write_prepared_csv(df: DataFrame, path: str) -> None:
     """Write the training set as a new CSV folder at ``path``, one header line per file.
 
@@ -159,7 +164,8 @@ def write_prepared_csv(df: DataFrame, path: str) -> None:
     gathered on one machine. An existing ``path`` is never replaced: the write fails instead,
     and jobs give each run's output a new folder.
     """
-    _csv_options(df.select(*TRAINING_COLUMNS).write.mode("errorifexists")).csv(path)
+    rows = df.select(*TRAINING_COLUMNS).write.mode("errorifexists")
+    _csv_options(rows.option("maxRecordsPerFile", ROWS_PER_FILE)).csv(path)
 
 
 def read_prepared_csv(spark: SparkSession, path: str) -> DataFrame:
