@@ -228,13 +228,14 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
     ``n_bytes``, ``n_removed`` and ``n_spans`` (runs of removed bytes). Other columns are left out.
     """
     spark = docs.sparkSession
-    parts = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = 2 * buckets  # half as large, so that a task holds little at a time
     rows = docs.select(F.col("doc_id").cast("bigint"), "text")
     blocks = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int"))
     blocks = blocks.repartition(parts, "block")
 
     def send_anchors(table: pa.Table) -> pa.Table:
-        block = Block(table, length, parts)
+        block = Block(table, length, buckets)
         sent = block.anchors & ~np.uint64(1) | block.several
         made = [(b, sent[i:j].tobytes()) for b, i, j in slices(block.anchor_bucket)]
         return parcels(table["block"][0].as_py(), made)
@@ -245,7 +246,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
         return np.concatenate([np.zeros(0, np.uint8), *bits]).astype(bool)
 
     def send_stretches(table: pa.Table, replies: pa.Table) -> pa.Table:
-        block = Block(table, length, parts)
+        block = Block(table, length, buckets)
         own, distinct, of = block.stretches(repeated_in(replies, block))
         doc = np.full(len(of), NO_ID)
         np.minimum.at(doc, distinct, block.ids[block.runs.row[own]])
@@ -257,7 +258,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
         return parcels(table["block"][0].as_py(), made)
 
     def cut(table: pa.Table, replies: pa.Table) -> pa.Table:
-        block = Block(table, length, parts)
+        block = Block(table, length, buckets)
         bits = replies.filter(pa.compute.equal(replies["step"], 1))
         least = replies.filter(pa.compute.equal(replies["step"], 2))
         left, removed, spans = cut_texts(block, repeated_in(bits, block), answers(least))
