@@ -98,20 +98,31 @@ def part_keys(sets: np.ndarray, bounds: np.ndarray, rule: Similarity) -> list[np
     return np.split(keys[order].view(np.int64), np.cumsum(np.bincount(owner, minlength=n))[:-1])
 
 
+def set_prints(sets: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
+    """Two 64-bit sums that tell the sets apart."""
+    sums = [np.concatenate([[np.uint64(0)], np.cumsum(x)])[bounds] for x in (mix(sets), mix(~sets))]
+    return [(s[1:] - s[:-1]).view(np.int64) for s in sums]
+
+
 def describe_texts(texts: pa.Array, rule: Similarity) -> pa.Array:
-    """Number of shingles, a 128-bit print of the set, and its part keys."""
-    sizes, prints, keys = [], [], []
+    """Number of shingles and a 128-bit print of the set."""
+    found = [[np.zeros(0, np.int64)] * 3]
+    for data, offsets in pieces(texts):
+        sets, bounds = shingle_sets(data, offsets, rule.words)
+        found.append([np.diff(bounds), *set_prints(sets, bounds)])
+    return pa.StructArray.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], ["n", "s1", "s2"])
+
+
+def text_keys(texts: pa.Array, rule: Similarity) -> pa.Array:
+    """The first half of the set's print, and its part keys."""
+    nodes, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for data, offsets in pieces(texts):
         sets, bounds = shingle_sets(data, offsets, rule.words)
-        sums = [np.concatenate([[np.uint64(0)], np.cumsum(x)])[bounds] for x in (mix(sets), mix(~sets))]
-        sizes.append(np.diff(bounds))
-        prints.append([(s[1:] - s[:-1]).view(np.int64) for s in sums])
+        nodes.append(set_prints(sets, bounds)[0])
         keys += part_keys(sets, bounds, rule)
-    flat = lambda arrays: pa.array(np.concatenate(arrays or [np.zeros(0)]).astype(np.int64))
-    bounds = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
-    listed = pa.ListArray.from_arrays(pa.array(bounds), flat(keys))
-    columns = [flat(sizes), flat([p[0] for p in prints]), flat([p[1] for p in prints]), listed]
-    return pa.StructArray.from_arrays(columns, ["n", "s1", "s2", "keys"])
+    bounds = np.cumsum([len(k) for k in keys]).astype(np.int32)
+    listed = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(keys)))
+    return pa.StructArray.from_arrays([pa.array(np.concatenate(nodes)), listed], ["node", "keys"])
 
 
 def link_equal_keys(rows: DataFrame) -> DataFrame:
@@ -202,6 +213,9 @@ def search_chunk(rows: pa.Table, percent: int) -> pa.Table:
 
     Returns for each set the copies of sets that are similar to it, and a set that it is linked to.
     """
+    # A repeated row brings its set again.
+    _, first = np.unique(np.rec.fromarrays([rows["s1"].to_numpy(), rows["s2"].to_numpy()]), return_index=True)
+    rows = rows.take(np.sort(first))
     side, low, high = (rows[c].to_numpy() for c in ("side", "low", "high"))
     sets = [np.frombuffer(s, np.uint64) for s in rows["hashes"].to_pylist()]
     copies = rows["copies"].to_numpy()
@@ -235,26 +249,30 @@ def similar_documents(docs: DataFrame, percent: int = 80, shingle_words: int = 5
     """
     rule = Similarity(percent, shingle_words)
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    describe = F.arrow_udf(lambda t: describe_texts(t, rule), "struct<n:bigint,s1:bigint,s2:bigint,keys:array<bigint>>")
+    describe = F.arrow_udf(lambda t: describe_texts(t, rule), "struct<n:bigint,s1:bigint,s2:bigint>")
     rows = docs.select("doc_id", *row_key(), describe("text").alias("set"))
     rows = stored(rows.select("doc_id", "k1", "k2", "set.*"), "shingle-sets")
 
     classes = rows.where("n > 0").groupBy("s1", "s2").agg(
-        F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("least"), F.min(F.struct("k1", "k2")).alias("one")
+        F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("least"), F.min(F.struct("k1", "k2")).alias("one"), F.max("n").alias("n")
     )
     classes = stored(classes, "shingle-classes")
-    keys = rows.where("size(keys) > 0").dropDuplicates(["s1", "s2"])
-    links = link_equal_keys(keys.select(F.explode("keys").alias("key"), F.col("s1").alias("node")))
-    clusters = connected_components(links)
-
-    # The sets of clustered documents, one for each class.
-    members = classes.join(clusters, classes["s1"] == clusters["node"]).select("one.*", "s1", "s2", "copies", "root")
-    count_sets = F.arrow_udf(lambda t: set_bytes(t, shingle_words), "binary")
-    wanted = docs.select("text", *row_key()).join(bounded_broadcast(members), ["k1", "k2"])
-    sets = wanted.select("s1", "s2", "copies", "root", count_sets("text").alias("hashes"))
-    sets = stored(sets.dropDuplicates(["s1", "s2"]), "clustered-sets")
-    sizes = sets.groupBy("root").agg(F.ceil(F.sum(F.length("hashes")) / (8 * CHUNK_SHINGLES)).cast("int").alias("chunks"))
-    dealt = sets.join(bounded_broadcast(sizes), "root").withColumn("own", F.pmod("s2", "chunks").cast("int"))
+    # Only one document of each class goes on. Keys are made from its text when they are shuffled,
+    # as they take more room than the text.
+    spare = rows.join(classes.where("copies > 1").select("s1", "s2", "one"), ["s1", "s2"]).where("one != struct(k1, k2)")
+    texts = docs.select("text", *row_key())
+    single = texts.join(bounded_broadcast(spare.select("k1", "k2").distinct()), ["k1", "k2"], "left_anti")
+    keyed = F.arrow_udf(lambda t: text_keys(t, rule), "struct<node:bigint,keys:array<bigint>>")
+    keys = single.select(keyed("text").alias("set")).select("set.node", F.explode("set.keys").alias("key"))
+    clusters = connected_components(link_equal_keys(keys))
+
+    # The sets of clustered documents, one for each class, go to the searches.
+    members = classes.join(clusters, classes["s1"] == clusters["node"]).select("one.*", "s1", "s2", "copies", "root", "n")
+    sizes = members.groupBy("root").agg(F.ceil(F.sum("n") / CHUNK_SHINGLES).cast("int").alias("chunks"))
+    members = stored(members.join(sizes, "root").drop("n"), "clusters")
+    hashes = F.arrow_udf(lambda t: set_bytes(t, shingle_words), "binary")
+    dealt = texts.join(bounded_broadcast(members), ["k1", "k2"]).withColumn("hashes", hashes("text"))
+    dealt = dealt.withColumn("own", F.pmod("s2", "chunks").cast("int"))
     # A large cluster is searched chunk against chunk. Small clusters share a search.
     pairs = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
     small = F.col("chunks") == 1
@@ -299,11 +317,12 @@ def set_bytes(texts: pa.Array, size: int) -> pa.Array:
 def keep_one_of_each(docs: DataFrame, percent: int = 80, shingle_words: int = 5) -> DataFrame:
     """One document of each group of similar documents, with all its columns.
 
-    The smallest ``doc_id`` stays. Documents without words have no group and all stay. Of rows that
-    repeat an id and a text one stays. Rows with a null id stay unless their group has another id.
+    The smallest ``doc_id`` stays. Documents without words have no group and all stay. Rows that
+    repeat an id, or have none, stay or go together.
     """
     found = similar_documents(docs, percent, shingle_words)
-    stay = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("stays")).distinct()
+    named = F.col("doc_id") != F.col("component_id")
+    gone = found.where(named | F.col("doc_id").isNull() & F.col("component_id").isNotNull())
+    gone = bounded_broadcast(gone.select(F.col("doc_id").alias("goes")).distinct())
     packed = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("own"))
-    kept = packed.join(stay.hint("shuffle_hash"), F.col("own").eqNullSafe(F.col("stays")), "left_semi")
-    return kept.select("doc.*").dropDuplicates(["doc_id", "text"])
+    return packed.join(gone, F.col("own").eqNullSafe(F.col("goes")), "left_anti").select("doc.*")
