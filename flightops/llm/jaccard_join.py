@@ -2,8 +2,8 @@
 
 Documents with equal shingle sets are merged first. The rest meet through parts of their sets: the
 shingles are dealt into so many parts that two similar sets must agree in a whole part. Documents that
-share a part form clusters, which are small unless there are very many near copies. Inside a cluster a
-T-occurrence search finds every similar pair: the shorter inverted lists of a set's shingles are
+share a part with the same smallest document, their hub, form a group. Inside a group a T-occurrence
+search finds every similar pair: the shorter inverted lists of a set's shingles are
 merged, the longest are only probed for the documents that still can reach the needed overlap.
 """
 
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightops.llm.components import connected_components
@@ -126,44 +126,31 @@ def text_keys(texts: pa.Array, rule: Similarity) -> pa.Array:
 
 
 def link_equal_keys(rows: DataFrame) -> DataFrame:
-    """Links ``a``-``b`` that connect all nodes with the same key.
+    """The distinct pairs of a ``node`` and the ``hub`` of a key it has, for keys of several nodes.
 
-    Rows are dealt out by ranges of key and node, so a key that very many rows have is spread over
-    tasks. Each task streams its sorted rows and links a node to the first one with its key. The
-    first and last keys of all tasks are then linked with each other.
+    A key's hub is its smallest node. Rows are sorted by key and node and then only streamed, so a key
+    that very many nodes have takes no memory.
     """
 
     def stream(batches):
-        key = node = None
-        part = []
+        key = hub = None
         for batch in batches:
             if not batch.num_rows:
                 continue
             keys, nodes = (batch[c].to_numpy() for c in ("key", "node"))
             new = np.concatenate([[key is None or keys[0] != key], keys[1:] != keys[:-1]])
-            heads = nodes.copy()
+            hubs = nodes.copy()
             if not new[0]:
-                heads[0] = node
-            place = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
-            heads = heads[place]
-            linked = heads != nodes
-            if key is None:
-                part.append((keys[0], nodes[0]))
-            key, node = keys[-1], heads[-1]
-            none = pa.nulls(int(linked.sum()), pa.int64())
-            yield pa.RecordBatch.from_arrays([none, pa.array(heads[linked]), pa.array(nodes[linked])], ["key", "a", "b"])
-        if key is not None:
-            part.append((key, node))
-            ends = [pa.array([p[k] for p in part], pa.int64()) for k in (0, 1, 1)]
-            yield pa.RecordBatch.from_arrays(ends, ["key", "a", "b"])
-
-    sorted_rows = rows.repartitionByRange("key", "node").sortWithinPartitions("key", "node")
-    found = stored(sorted_rows.mapInArrow(stream, "key bigint, a bigint, b bigint").distinct(), "equal-keys")
-    # Two rows for each task at most.
-    ends = found.where("key is not null")
-    before = F.lag("a").over(Window.partitionBy("key").orderBy("a"))
-    across = ends.select(before.alias("a"), "b").where("a is not null and a != b")
-    return found.where("key is null").select("a", "b").union(across)
+                hubs[0] = hub
+            hubs = hubs[np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))]
+            key, hub = keys[-1], hubs[-1]
+            linked = hubs != nodes
+            own = np.unique(hubs[linked])
+            columns = [np.concatenate([hubs[linked], own]), np.concatenate([nodes[linked], own])]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["hub", "node"])
+
+    ordered = rows.repartitionByRange("key").sortWithinPartitions("key", "node")
+    return ordered.mapInArrow(stream, "hub bigint, node bigint").distinct()
 
 
 class InvertedIndex:
@@ -209,7 +196,7 @@ class InvertedIndex:
 
 
 def search_chunk(rows: pa.Table, percent: int) -> pa.Table:
-    """Find all similar pairs of one chunk, or between two chunks of a large cluster.
+    """Find all similar pairs of one chunk, or between two chunks of a large group.
 
     Returns for each set the copies of sets that are similar to it, and a set that it is linked to.
     """
@@ -220,6 +207,12 @@ def search_chunk(rows: pa.Table, percent: int) -> pa.Table:
     sets = [np.frombuffer(s, np.uint64) for s in rows["hashes"].to_pylist()]
     copies = rows["copies"].to_numpy()
     root, links = np.arange(len(sets)), np.zeros(len(sets), np.int64)
+    group = rows["cluster"][0].as_py()
+    earlier = [[g for g in own if g < group] for own in rows["groups"].to_pylist()]
+    holds = {g: np.zeros(len(sets), bool) for own in earlier for g in own}
+    for k, own in enumerate(earlier):
+        for g in own:
+            holds[g][k] = True
     two = low[0] >= 0 and low[0] != high[0]
     first = np.flatnonzero(side == low[0]) if two else np.arange(len(sets))
     second = np.flatnonzero(side == high[0]) if two else first
@@ -229,11 +222,13 @@ def search_chunk(rows: pa.Table, percent: int) -> pa.Table:
         if not two:
             near = near[near > q]
         if len(near):
-            links[q] += copies[near].sum()
-            links[near] += copies[q]
             roots = np.unique(root[np.append(near, q)])
             if len(roots) > 1:
                 root[np.isin(root, roots)] = roots[0]
+            for g in earlier[q]:  # a pair that met in an earlier group was counted there
+                near = near[~holds[g][near]]
+            links[q] += copies[near].sum()
+            links[near] += copies[q]
     node = rows["s1"].to_numpy()
     return pa.table([rows["s1"], rows["s2"], links, node[root]], ["s1", "s2", "links", "near"])
 
@@ -264,24 +259,30 @@ def similar_documents(docs: DataFrame, percent: int = 80, shingle_words: int = 5
     single = texts.join(bounded_broadcast(spare.select("k1", "k2").distinct()), ["k1", "k2"], "left_anti")
     keyed = F.arrow_udf(lambda t: text_keys(t, rule), "struct<node:bigint,keys:array<bigint>>")
     keys = single.select(keyed("text").alias("set")).select("set.node", F.explode("set.keys").alias("key"))
-    clusters = connected_components(link_equal_keys(keys))
+    hubs = stored(link_equal_keys(keys), "hubs")
+
+    # All nodes of a hub form a group. Small groups share a search; a large one is cut into chunks
+    # that are searched against each other.
+    sizes = hubs.join(classes, hubs["node"] == classes["s1"]).groupBy("hub").agg(
+        F.ceil(F.sum("n") / CHUNK_SHINGLES).cast("int").alias("chunks")
+    )
+    group = F.when(F.col("chunks") == 1, F.pmod(F.xxhash64("hub"), F.lit(4 * parts))).otherwise(F.col("hub"))
+    groups = hubs.join(sizes, "hub").select("node", group.alias("group"), "chunks").distinct()
+    groups = groups.groupBy("node").agg(F.collect_list(F.struct("group", "chunks")).alias("groups"))
+    members = classes.join(groups, classes["s1"] == groups["node"]).select("one.*", "s1", "s2", "copies", "groups")
+    members = stored(members, "group-members")
 
-    # The sets of clustered documents, one for each class, go to the searches.
-    members = classes.join(clusters, classes["s1"] == clusters["node"]).select("one.*", "s1", "s2", "copies", "root", "n")
-    sizes = members.groupBy("root").agg(F.ceil(F.sum("n") / CHUNK_SHINGLES).cast("int").alias("chunks"))
-    members = stored(members.join(sizes, "root").drop("n"), "clusters")
     hashes = F.arrow_udf(lambda t: set_bytes(t, shingle_words), "binary")
     dealt = texts.join(bounded_broadcast(members), ["k1", "k2"]).withColumn("hashes", hashes("text"))
+    dealt = dealt.select("s1", "s2", "copies", "hashes", F.col("groups.group").alias("groups"), F.inline("groups"))
     dealt = dealt.withColumn("own", F.pmod("s2", "chunks").cast("int"))
-    # A large cluster is searched chunk against chunk. Small clusters share a search.
     pairs = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-    small = F.col("chunks") == 1
     chunk = pairs.select(
-        F.when(small, F.pmod(F.xxhash64("root"), F.lit(4 * parts))).otherwise(F.col("root")).alias("cluster"),
-        F.when(small, -1).otherwise(F.least("own", "other")).alias("low"),
+        F.col("group").alias("cluster"),
+        F.when(F.col("chunks") == 1, -1).otherwise(F.least("own", "other")).alias("low"),
         F.greatest("own", "other").alias("high"),
         F.col("own").alias("side"),
-        "s1", "s2", "copies", "hashes",
+        "s1", "s2", "copies", "hashes", "groups",
     )
     found = chunk.groupBy("cluster", "low", "high").applyInArrow(
         lambda t: search_chunk(t, percent), "s1 bigint, s2 bigint, links bigint, near bigint"
