@@ -1,15 +1,17 @@
 """Find all documents whose word shingles overlap enough, and group them.
 
-Documents with equal shingle sets are merged first. The rest meet through parts of their sets: the
-shingles are dealt into so many parts that two similar sets must agree in a whole part. Documents that
-share a part form clusters, which are small unless there are very many near copies. Inside a cluster a
-T-occurrence search finds every similar pair: the shorter inverted lists of a set's shingles are
-merged, the longest are only probed for the documents that still can reach the needed overlap.
+Documents with equal shingle sets are merged first. The rest meet through rare shingles: in any fixed
+order of all shingles, two similar sets share one of their first few, and with the rarest first, most
+of those stand in no other document. Documents that share one form clusters, which are small unless
+there are very many near copies. Inside a cluster a T-occurrence search finds every similar pair: the
+shorter inverted lists of a set's shingles are merged, the longest are only probed for the documents
+that still can reach the needed overlap.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,8 @@ from flightops.operators.lookups import bounded_broadcast
 
 # Shingles that one search has in memory on each side.
 CHUNK_SHINGLES = 1 << 20
+# Shingles in more documents than this count as equally common.
+COMMON = 1000
 
 
 @dataclass(frozen=True)
@@ -32,16 +36,18 @@ class Similarity:
     percent: int = 80
     words: int = 5
 
-    def bands(self, largest: int) -> np.ndarray:
-        """First set size of each band. Similar sets are in one band or in neighbouring ones."""
-        first = [1]
-        while first[-1] <= largest:
-            first.append(first[-1] * 100 // self.percent + 1)
-        return np.array(first + [first[-1] * 100 // self.percent + 1])
+    def prefix(self, size: np.ndarray) -> np.ndarray:
+        """How many first shingles of a set to compare; none if only an equal set can be similar."""
+        length = size - -(-self.percent * size // 100) + 1
+        return np.where(100 * size >= self.percent * (size + 1), length, 0)
 
-    def most_differences(self, size: np.ndarray) -> np.ndarray:
-        """How many shingles two similar sets of at most ``size`` may have that the other lacks."""
-        return (100 - self.percent) * 2 * size // (100 + self.percent)
+    @property
+    def counted(self) -> np.uint64:
+        """Shingles with smaller hashes come first, the rarest of them in front; others by hash.
+
+        They are half as many again as a prefix is long, so most prefixes hold no other shingles.
+        """
+        return np.uint64(min(3 * (100 - self.percent) * 2**64 // 200, 2**64 - 1))
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -60,58 +66,95 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.n
     return (np.concatenate(sets) if sets else hashes[:0]), bounds
 
 
-def part_keys(sets: np.ndarray, bounds: np.ndarray, rule: Similarity) -> list[np.ndarray]:
-    """For each set, hashes of the parts it is dealt into. Any two similar sets share one.
-
-    Sets of two neighbouring bands use the same number of parts: one more than they may differ in,
-    plus some spare. So an equal part exists, and some remain even if a set leaves ``spare`` parts
-    empty. Empty parts, which say little, only count for sets that have more of them.
-    """
-    size = np.diff(bounds)
-    n = len(size)
-    first = rule.bands(int(size.max(initial=1)))
-    band = np.searchsorted(first, size, "right") - 1
-    row = np.repeat(np.arange(n), size)
-    low, high = (sets & np.uint64(0xFFFFFFFF)).astype(float), (sets >> np.uint64(32)).astype(float)
-    spread = (mix(sets) >> np.uint64(40)).astype(np.int64)
-    found = []
-    for group in (band, band + 1):
-        differ = rule.most_differences(first[group + 1] - 1)
-        spare = np.minimum(differ, 4)
-        parts = np.where(differ > 0, differ + 1 + spare, 0)  # sets too small to differ are equal
-        start = np.concatenate([[0], np.cumsum(parts)])
-        place = start[row] + (spread * parts[row] >> 24)
-        live = parts[row] > 0
-        place = place[live]
-        total = start[-1]
-        sums = [np.bincount(place, x[live], total).astype(np.uint64) for x in (low, high)]
-        filled = np.bincount(place, minlength=total)
-        owner = np.repeat(np.arange(n), parts)
-        index = np.arange(total) - start[owner]
-        empty = np.bincount(owner, filled == 0, n)
-        key = mix(sums[0] * np.uint64(0xD6E8FEB86659FD93) + sums[1])
-        key = mix(key + (group[owner] << 32 | index).astype(np.uint64))
-        keep = (filled > 0) | (empty > spare)[owner]
-        found.append((key[keep], owner[keep]))
-    keys, owner = (np.concatenate(x) for x in zip(*found))
-    order = np.argsort(owner, kind="stable")
-    return np.split(keys[order].view(np.int64), np.cumsum(np.bincount(owner, minlength=n))[:-1])
+def set_sums(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The sum over each set, modulo 2**64."""
+    total = np.concatenate([[np.uint64(0)], np.cumsum(values)])[bounds]
+    return pa.array((total[1:] - total[:-1]).view(np.int64))
 
 
 def describe_texts(texts: pa.Array, rule: Similarity) -> pa.Array:
-    """Number of shingles, a 128-bit print of the set, and its part keys."""
-    sizes, prints, keys = [], [], []
+    """Number of shingles and a 128-bit print of the set."""
+    names = ["n", "s1", "s2"]
+    made = [pa.array([], pa.struct([(c, pa.int64()) for c in names]))]
+    for data, offsets in pieces(texts):
+        sets, bounds = shingle_sets(data, offsets, rule.words)
+        columns = [pa.array(np.diff(bounds)), set_sums(mix(sets), bounds), set_sums(mix(~sets), bounds)]
+        made.append(pa.StructArray.from_arrays(columns, names))
+    return pa.concat_arrays(made)
+
+
+def first_shingles(texts: pa.Array, rule: Similarity) -> pa.Array:
+    """The shingles of each set that may be in its prefix, and how many of them are too many.
+
+    Which ones are, depends on how many documents have them. ``node`` is half of the set's print.
+    """
+    names = ["node", "spare", "keys"]
+    made = [pa.array([], pa.struct(zip(names, [pa.int64(), pa.int64(), pa.list_(pa.int64())])))]
     for data, offsets in pieces(texts):
         sets, bounds = shingle_sets(data, offsets, rule.words)
-        sums = [np.concatenate([[np.uint64(0)], np.cumsum(x)])[bounds] for x in (mix(sets), mix(~sets))]
-        sizes.append(np.diff(bounds))
-        prints.append([(s[1:] - s[:-1]).view(np.int64) for s in sums])
-        keys += part_keys(sets, bounds, rule)
-    flat = lambda arrays: pa.array(np.concatenate(arrays or [np.zeros(0)]).astype(np.int64))
-    bounds = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
-    listed = pa.ListArray.from_arrays(pa.array(bounds), flat(keys))
-    columns = [flat(sizes), flat([p[0] for p in prints]), flat([p[1] for p in prints]), listed]
-    return pa.StructArray.from_arrays(columns, ["n", "s1", "s2", "keys"])
+        size = np.diff(bounds)
+        prefix = rule.prefix(size)
+        counted = np.diff(np.concatenate([[0], np.cumsum(sets < rule.counted)])[bounds])
+        taken = np.where(prefix > 0, np.maximum(prefix, counted), 0)
+        keys = sets[np.arange(len(sets)) - np.repeat(bounds[:-1], size) < np.repeat(taken, size)]
+        listed = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *taken]), pa.int32()), pa.array(keys.view(np.int64)))
+        made.append(pa.StructArray.from_arrays([set_sums(mix(sets), bounds), pa.array(taken - prefix), listed], names))
+    return pa.concat_arrays(made)
+
+
+def shared_keys(batches):
+    """Stream sorted rows ``key``, ``node``, ``spare`` and keep keys that several nodes have.
+
+    Adds the number of nodes, ``COMMON`` at most. The first and last keys of a task may go on in
+    another one: their rows all stay, and each is also returned without a node.
+    """
+    names = ["key", "node", "spare"]
+    held = [np.zeros(0, np.int64)] * 3
+    first = full = None
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            held = [np.append(h, batch[c].to_numpy()) for h, c in zip(held, names)]
+        if not len(held[0]):
+            continue
+        key, node, _ = held
+        fresh = np.append(True, (key[1:] != key[:-1]) | (node[1:] != node[:-1]))
+        key, node, spare = held = [h[fresh] for h in held]
+        first = key[0] if first is None else first
+        begins = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+        length = np.diff(np.append(begins, len(key)))
+        count = np.minimum(length, COMMON)
+        if full == key[0]:
+            count[0] = COMMON
+        # The last key may go on in the next batch. Once it is common, its rows need not wait.
+        end = len(key)
+        if batch is not None:
+            full = key[-1] if count[-1] == COMMON else None
+            end = len(key) - 1 if full is not None else begins[-1]
+        count = np.repeat(count, length)[:end]
+        keep = (count > 1) | (key[:end] == first) | ((key[:end] == key[-1]) & (batch is None))
+        yield pa.RecordBatch.from_arrays([pa.array(x[:end][keep]) for x in (key, node, spare, count)], [*names, "count"])
+        held = [h[end:] for h in held]
+        if batch is None:
+            ends = pa.array(np.unique([first, key[-1]]))
+            none = pa.nulls(len(ends), pa.int64())
+            yield pa.RecordBatch.from_arrays([ends, none, none, none], [*names, "count"])
+
+
+def prefix_keys(docs: DataFrame, rule: Similarity) -> DataFrame:
+    """Rows ``key``, ``node``: the shingles in the prefix of each set that other sets have too."""
+    found = F.arrow_udf(lambda t: first_shingles(t, rule), "struct<node:bigint,spare:bigint,keys:array<bigint>>")
+    rows = docs.select(found("text").alias("set")).select("set.node", "set.spare", F.explode("set.keys").alias("key"))
+    rows = rows.select("key", "node", "spare").repartitionByRange("key", "node").sortWithinPartitions("key", "node")
+    shared = stored(rows.mapInArrow(shared_keys, "key bigint, node bigint, spare bigint, count bigint"), "shared-shingles")
+    # Two rows for each task at most.
+    split = shared.where("node is null").groupBy("key").count().where("count > 1").select("key", F.lit(True).alias("split"))
+    shared = shared.where("node is not null").join(F.broadcast(split), "key", "left")
+    shared = shared.withColumn("count", F.when(F.col("split"), COMMON).otherwise(F.col("count"))).where("count > 1")
+    own = Window.partitionBy("node")
+    ranked = shared.select(
+        "key", "node", "spare", F.row_number().over(own.orderBy("count", "key")).alias("rank"), F.count("key").over(own).alias("n")
+    )
+    return ranked.where("rank <= n - spare").select("key", "node")
 
 
 def link_equal_keys(rows: DataFrame) -> DataFrame:
@@ -197,13 +240,16 @@ class InvertedIndex:
         return able[100 * shared >= percent * union]
 
 
-def search_chunk(rows: pa.Table, percent: int) -> pa.Table:
+def search_chunk(rows: pa.Table, rule: Similarity) -> pa.Table:
     """Find all similar pairs of one chunk, or between two chunks of a large cluster.
 
     Returns for each set the copies of sets that are similar to it, and a set that it is linked to.
     """
     side, low, high = (rows[c].to_numpy() for c in ("side", "low", "high"))
-    sets = [np.frombuffer(s, np.uint64) for s in rows["hashes"].to_pylist()]
+    sets = []
+    for data, offsets in pieces(rows["text"]):
+        hashes, bounds = shingle_sets(data, offsets, rule.words)
+        sets += np.split(hashes, bounds[1:-1])
     copies = rows["copies"].to_numpy()
     root, links = np.arange(len(sets)), np.zeros(len(sets), np.int64)
     two = low[0] >= 0 and low[0] != high[0]
@@ -211,7 +257,7 @@ def search_chunk(rows: pa.Table, percent: int) -> pa.Table:
     second = np.flatnonzero(side == high[0]) if two else first
     index = InvertedIndex([sets[k] for k in second])
     for q in first:
-        near = second[index.search(sets[q], percent)]
+        near = second[index.search(sets[q], rule.percent)]
         if not two:
             near = near[near > q]
         if len(near):
@@ -235,38 +281,36 @@ def similar_documents(docs: DataFrame, percent: int = 80, shingle_words: int = 5
     """
     rule = Similarity(percent, shingle_words)
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    describe = F.arrow_udf(lambda t: describe_texts(t, rule), "struct<n:bigint,s1:bigint,s2:bigint,keys:array<bigint>>")
+    describe = F.arrow_udf(lambda t: describe_texts(t, rule), "struct<n:bigint,s1:bigint,s2:bigint>")
     rows = docs.select("doc_id", *row_key(), describe("text").alias("set"))
     rows = stored(rows.select("doc_id", "k1", "k2", "set.*"), "shingle-sets")
 
     classes = rows.where("n > 0").groupBy("s1", "s2").agg(
-        F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("least"), F.min(F.struct("k1", "k2")).alias("one")
+        F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("least"), F.min(F.struct("k1", "k2")).alias("one"), F.max("n").alias("n")
     )
     classes = stored(classes, "shingle-classes")
-    keys = rows.where("size(keys) > 0").dropDuplicates(["s1", "s2"])
-    links = link_equal_keys(keys.select(F.explode("keys").alias("key"), F.col("s1").alias("node")))
-    clusters = connected_components(links)
-
-    # The sets of clustered documents, one for each class.
-    members = classes.join(clusters, classes["s1"] == clusters["node"]).select("one.*", "s1", "s2", "copies", "root")
-    count_sets = F.arrow_udf(lambda t: set_bytes(t, shingle_words), "binary")
-    wanted = docs.select("text", *row_key()).join(bounded_broadcast(members), ["k1", "k2"])
-    sets = wanted.select("s1", "s2", "copies", "root", count_sets("text").alias("hashes"))
-    sets = stored(sets.dropDuplicates(["s1", "s2"]), "clustered-sets")
-    sizes = sets.groupBy("root").agg(F.ceil(F.sum(F.length("hashes")) / (8 * CHUNK_SHINGLES)).cast("int").alias("chunks"))
-    dealt = sets.join(bounded_broadcast(sizes), "root").withColumn("own", F.pmod("s2", "chunks").cast("int"))
-    # A large cluster is searched chunk against chunk. Small clusters share a search.
-    pairs = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+    clusters = connected_components(link_equal_keys(prefix_keys(docs, rule)))
+
+    # One text for each class in a cluster. Large clusters are searched chunk against chunk, small
+    # ones share a search.
+    members = classes.join(clusters, classes["s1"] == clusters["node"]).select("one.*", "s1", "s2", "copies", "n", "root")
+    sizes = members.groupBy("root").agg(F.ceil(F.sum("n") / CHUNK_SHINGLES).cast("int").alias("chunks"))
+    members = members.join(bounded_broadcast(sizes), "root").withColumn("own", F.pmod("s2", "chunks").cast("int"))
+    members = stored(members, "cluster-members")
+    texts = docs.select("text", *row_key()).join(bounded_broadcast(members), ["k1", "k2"])
+    pairs = texts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
     small = F.col("chunks") == 1
     chunk = pairs.select(
         F.when(small, F.pmod(F.xxhash64("root"), F.lit(4 * parts))).otherwise(F.col("root")).alias("cluster"),
         F.when(small, -1).otherwise(F.least("own", "other")).alias("low"),
         F.greatest("own", "other").alias("high"),
         F.col("own").alias("side"),
-        "s1", "s2", "copies", "hashes",
+        "s1", "s2", "copies", "text",
     )
-    found = chunk.groupBy("cluster", "low", "high").applyInArrow(
-        lambda t: search_chunk(t, percent), "s1 bigint, s2 bigint, links bigint, near bigint"
+    key = ["cluster", "low", "high"]
+    chunk = chunk.repartition(*key).dropDuplicates([*key, "s1", "s2"])  # rows may repeat id and text
+    found = chunk.groupBy(*key).applyInArrow(
+        lambda t: search_chunk(t, rule), "s1 bigint, s2 bigint, links bigint, near bigint"
     )
     found = stored(found, "similar-sets")
     roots = connected_components(found.where("s1 != near").select(F.col("s1").alias("a"), F.col("near").alias("b")))
@@ -288,14 +332,6 @@ def similar_documents(docs: DataFrame, percent: int = 80, shingle_words: int = 5
     )
 
 
-def set_bytes(texts: pa.Array, size: int) -> pa.Array:
-    made = []
-    for data, offsets in pieces(texts):
-        sets, bounds = shingle_sets(data, offsets, size)
-        made += [sets[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
-    return pa.array(made, pa.binary())
-
-
 def keep_one_of_each(docs: DataFrame, percent: int = 80, shingle_words: int = 5) -> DataFrame:
     """One document of each group of similar documents, with all its columns.
 
