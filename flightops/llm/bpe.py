@@ -51,6 +51,7 @@ class Vocabulary:
         every = tokens | special
         self.bytes_of = [every.get(i, b"") for i in range(max(every) + 1)]
         self.length = np.array([len(t) for t in self.bytes_of])
+        self.tokens = pa.array(self.bytes_of, pa.large_binary())
         self.piece = re.compile(self.piece_pattern())
         self.certain = {c for c in " \t\n\r\f\v" if len(self.piece.findall(f"a{c}a")) == 2}
         self.known: dict[str, bytes] = {}
@@ -102,7 +103,8 @@ class Vocabulary:
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
 
     def decode(self, ids: np.ndarray) -> str:
-        return b"".join(map(self.bytes_of.__getitem__, ids.tolist())).decode("utf-8", "replace")
+        data = self.tokens.take(pa.array(ids)).buffers()[2]
+        return data.to_pybytes().decode("utf-8", "replace") if data else ""
 
 
 @lru_cache(maxsize=2)
