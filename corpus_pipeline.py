@@ -16,7 +16,7 @@ from flightops.llm.corpus import read_table, stored
 from flightops.llm.decontaminate import remove_contaminated
 from flightops.llm.jaccard_join import keep_one_of_each
 from flightops.llm.language import fit_language_model, identify_language
-from flightops.llm.line_dedup import drop_common_lines
+from flightops.llm.line_dedup import WHITE_SPACE, drop_common_lines
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -27,8 +27,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut lines that stand in ten documents or more, and bring ``n_chars`` up to date."""
-    kept = drop_common_lines(docs, min_docs=10)
+    """Cut lines that stand in ten documents or more from all but one of them.
+
+    Documents of which nothing is left are dropped. ``n_chars`` is brought up to date.
+    """
+    kept = drop_common_lines(docs, min_docs=10, keep_first=True)
+    kept = kept.where((F.col("n_dropped") == 0) | (F.btrim("text", F.lit(WHITE_SPACE)) != ""))
     if "n_chars" in docs.columns:
         kept = kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return kept.select(*docs.columns)

@@ -48,7 +48,7 @@ def line_bitmaps(docs: DataFrame, min_docs: int, keep_first: bool) -> DataFrame:
     )
     dropped = F.col("first").isNotNull()
     if keep_first:
-        dropped &= F.col("first") != F.struct("k1", "k2", "pos")
+        dropped &= (F.col("first.k1") != F.col("k1")) | (F.col("first.k2") != F.col("k2"))
     marked = lines.join(common, ["h1", "h2"], "left").select(
         "k1", "k2", "pos", dropped.cast("long").alias("drop")
     )
@@ -68,7 +68,8 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, keep_first: bool = Fa
 
     Lines are the parts of ``text`` between line feeds; they are compared after trimming ASCII
     white space and lower-casing A-Z. Lines that are empty then are always kept. With
-    ``keep_first`` one occurrence in the corpus stays.
+    ``keep_first`` a line stays in one of its documents, there wherever it occurs. That is the same
+    document for all lines of a text and its copies, so one copy stays whole.
 
     Returns every row and column, ``text`` without the dropped lines, and the line counts
     ``n_lines`` (before) and ``n_dropped``. A null text is read as one empty line. Rows equal in

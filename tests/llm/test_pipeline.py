@@ -26,6 +26,22 @@ def test_stages_drop_what_they_should(spark, tmp_path):
     assert kept.columns == ["doc_id", "lang", "source", "n_chars", "token_ids"]
 
 
+def test_one_of_many_copies_stays_whole(spark, tmp_path):
+    draw = random.Random(8)
+    lines = [sentence(draw, 9) for _ in range(30)]
+    lines[20] = lines[10]
+    near = [[*lines[:k], sentence(draw, 9), *lines[k + 1 :]] for k in range(12)]
+    copies = {k: "\n".join(x) for k, x in enumerate([lines] * 12 + near)}
+    texts = copies | {k: sentence(draw, 60) for k in range(50, 70)}
+    docs = [(k, t, "en", len(t)) for k, t in texts.items()]
+    spark.createDataFrame(docs, "doc_id bigint, text string, lang string, n_chars int").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "item_id int, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    kept = pipeline.run(spark, str(tmp_path)).collect()
+    assert all(r.token_ids for r in kept)
+    whole = [r.doc_id for r in kept if r.n_chars == len(texts[r.doc_id])]
+    assert sum(k in copies for k in whole) == 1 and set(whole) - set(copies) == set(range(50, 70))
+
+
 def test_one_of_each_group_stays(spark):
     same = "one two three four five six seven"
     docs = spark.createDataFrame([(3, same), (2, same), (None, same), (4, ""), (5, None), (None, "x")], "doc_id int, text string")
