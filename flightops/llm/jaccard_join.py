@@ -270,16 +270,11 @@ def search_chunk(rows: pa.Table, rule: Similarity) -> pa.Table:
     return pa.table([rows["s1"], rows["s2"], links, node[root]], ["s1", "s2", "links", "near"])
 
 
-def similar_documents(docs: DataFrame, percent: int = 80, shingle_words: int = 5) -> DataFrame:
-    """Group documents linked by similar sets of word shingles; no link is missed.
+def group_rows(docs: DataFrame, rule: Similarity) -> DataFrame:
+    """One row per input row: ``doc_id``, its row key, and what is known of its group.
 
-    Words are runs of characters other than ASCII white space, with A-Z in lower case. Returns one
-    row per input row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest ``doc_id`` reachable
-    over links) and ``n_links`` (how many other documents it is linked to). A text without words is
-    linked with nothing. Rows that repeat an id count as documents of their own; null ids never
-    become a ``component_id`` where another id is there. Other columns are left out.
+    ``group`` tells groups apart, whatever ids their rows have. It is null for texts without words.
     """
-    rule = Similarity(percent, shingle_words)
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     describe = F.arrow_udf(lambda t: describe_texts(t, rule), "struct<n:bigint,s1:bigint,s2:bigint>")
     rows = docs.select("doc_id", *row_key(), describe("text").alias("set"))
@@ -322,9 +317,25 @@ def similar_documents(docs: DataFrame, percent: int = 80, shingle_words: int = 5
     )
     lowest = grouped.where("root is not null").groupBy("root").agg(F.min("least").alias("lowest"))
     grouped = grouped.join(lowest, "root", "left").select(
-        "s1", "s2", F.coalesce("lowest", "least").alias("lowest"), (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("links")
+        "s1",
+        "s2",
+        F.coalesce("root", "s1").alias("group"),
+        F.coalesce("lowest", "least").alias("lowest"),
+        (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("links"),
     )
-    return rows.join(grouped, ["s1", "s2"], "left").select(
+    return rows.join(grouped, ["s1", "s2"], "left").select("doc_id", "k1", "k2", "n", "group", "lowest", "links")
+
+
+def similar_documents(docs: DataFrame, percent: int = 80, shingle_words: int = 5) -> DataFrame:
+    """Group documents linked by similar sets of word shingles; no link is missed.
+
+    Words are runs of characters other than ASCII white space, with A-Z in lower case. Returns one
+    row per input row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest ``doc_id`` reachable
+    over links) and ``n_links`` (how many other documents it is linked to). A text without words is
+    linked with nothing. Rows that repeat an id count as documents of their own; null ids never
+    become a ``component_id`` where another id is there. Other columns are left out.
+    """
+    return group_rows(docs, Similarity(percent, shingle_words)).select(
         "doc_id",
         F.col("n").alias("n_shingles"),
         F.when(F.col("n") > 0, F.col("lowest")).otherwise(F.col("doc_id")).alias("component_id"),
@@ -333,14 +344,20 @@ def similar_documents(docs: DataFrame, percent: int = 80, shingle_words: int = 5
 
 
 def keep_one_of_each(docs: DataFrame, percent: int = 80, shingle_words: int = 5) -> DataFrame:
-    """One document of each group of similar documents, with all its columns.
+    """One row of each group of similar documents, with all its columns.
 
-    The smallest ``doc_id`` stays. Documents without words have no group and all stay. Rows that
-    repeat an id, or have none, stay or go together.
+    The smallest ``doc_id`` stays, and a row without an id only where no other has one. Rows are told
+    apart by id and text, so what shares an id with a removed row, or lacks one too, is not touched. Of
+    rows equal in both, one stays. Documents without words have no group and all stay.
     """
-    found = similar_documents(docs, percent, shingle_words)
-    named = F.col("doc_id") != F.col("component_id")
-    gone = found.where(named | F.col("doc_id").isNull() & F.col("component_id").isNotNull())
-    gone = bounded_broadcast(gone.select(F.col("doc_id").alias("goes")).distinct())
-    packed = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("own"))
-    return packed.join(gone, F.col("own").eqNullSafe(F.col("goes")), "left_anti").select("doc.*")
+    key = ["k1", "k2"]
+    found = group_rows(docs, Similarity(percent, shingle_words)).where("group is not null")
+    found = stored(found.groupBy("group", "doc_id", *key).count(), "grouped-rows")
+    first = found.groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", *key)).alias("first"))
+    first = first.select("first.k1", "first.k2")
+    repeated = stored(found.where("count > 1").join(first, key, "left_semi").select(key), "repeated-rows")
+    others = found.join(first, key, "left_anti").select(key)
+    packed = docs.select(F.struct("*").alias("doc"), *row_key())
+    single = packed.join(bounded_broadcast(others.union(repeated)), key, "left_anti")
+    one = packed.join(bounded_broadcast(repeated), key, "left_semi").dropDuplicates(key)
+    return single.union(one).select("doc.*")

@@ -45,4 +45,12 @@ def test_one_of_many_copies_stays_whole(spark, tmp_path):
 def test_one_of_each_group_stays(spark):
     same = "one two three four five six seven"
     docs = spark.createDataFrame([(3, same), (2, same), (None, same), (4, ""), (5, None), (None, "x")], "doc_id int, text string")
-    assert sorted((r.doc_id or 0, r.text or "") for r in keep_one_of_each(docs).collect()) == [(2, same), (4, ""), (5, "")]
+    assert sorted((r.doc_id or 0, r.text or "") for r in keep_one_of_each(docs).collect()) == [(0, "x"), (2, same), (4, ""), (5, "")]
+
+
+def test_rows_that_share_an_id_with_a_copy_stay(spark):
+    same, other = "one two three four five six seven", "eight nine ten eleven twelve"
+    docs = [(1, same, "a"), (2, same, "b"), (2, "alone", "c"), (None, other, "d"), (None, other.upper(), "e"), (None, "free", "f"), (3, "again", "g"), (3, "again", "g")]
+    kept = keep_one_of_each(spark.createDataFrame(docs, "doc_id int, text string, k1 string"))
+    assert kept.columns == ["doc_id", "text", "k1"]
+    assert sorted((r.doc_id or 0, r.text.lower()) for r in kept.collect()) == [(0, other), (0, "free"), (1, same), (2, "alone"), (3, "again")]
