@@ -126,3 +126,14 @@ def test_passages_are_found_with_changed_words(spark):
     clean = remove_contaminated(frame, benchmark)
     assert clean.columns == frame.columns and {r.doc_id for r in clean.collect()} == {4, 5, 6, 7, 9}
     assert all(not r.overlaps for r in find_passages(frame, benchmark.limit(0)).collect())
+
+
+def test_short_passages_are_found_when_all_words_match(spark):
+    bench = [(1, "Who built the old bridge?"), (2, "who built the OLD bridge?"), (3, "seven"), (4, " \n"), (5, " ".join("abcdefghijkl"))]
+    docs = {
+        1: "x who built\nthe old bridge? y who built the old bridge?", 2: "who built the new bridge?", 3: "and who built the", 4: "old bridge? seven",
+        5: None, 6: "", 7: "z " + " ".join("abcdefghijkl"), 8: " ".join("abcdefghijk"),
+    }
+    frame = spark.createDataFrame(list(docs.items()), DOCS).coalesce(1)
+    found = find_passages(frame, spark.createDataFrame(bench, "item_id int, text string")).collect()
+    assert {r.doc_id: {o.item_id: o.words for o in r.overlaps} for r in found if r.overlaps} == {1: {1: 5, 2: 5}, 4: {3: 1}, 7: {5: 12}}
