@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightops.model import dataset, evaluation
+from flightops.model import dataset, evaluation, tuning
 from flightops import __version__
+from flightops.model.backtest import backtest_latest_year
 from flightops.model.boosted import (
     DEFAULT_PARAMS,
     CancellationModel,
@@ -22,8 +25,8 @@ from flightops.model.encoding import CATEGORICAL, NUMERIC, CategoryEncoding, cat
 from flightops.model.scaling import scaling_factors
 from flightops.model.stump import StumpModel, fit_stump
 from flightops.operators.prepare import TRAINING_COLUMNS, drop_incomplete
-from flightops.plans import preparation
-from flightops.session import new_folder, path_exists, scratch_root
+from flightops.plans import exploration, preparation
+from flightops.session import folder_state, new_folder, path_exists, scratch_root
 from flightops.sources.prepared_csv import parse_prepared_lines
 from flightops.sources.tables import table_from_folder
 
@@ -43,14 +46,13 @@ def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_store(spark: SparkSession, data_dir: str) -> str:
     """Folder of the saved versions of the cancellation model trained from ``data_dir``.
 
-    The name depends on the table's folder and content, the library version and the boosting
-    settings, so a model fitted to other rows or in another way is never picked up. Each
-    training run adds a version; scoring jobs load the newest.
+    The name depends on the table's files (their number, size and last change), the library version
+    and the boosting settings, so a model fitted to other rows or in another way is never picked up.
+    Each training run adds a version; scoring jobs load the newest.
     """
-    content = training_lines(spark, data_dir).agg(
-        F.count(F.lit(1)), F.sum(F.xxhash64("file_name", "line_no", "line").cast("decimal(38,0)"))
-    ).first()
-    key = "|".join([data_dir.rstrip("/"), repr(tuple(content)), __version__, repr(sorted(DEFAULT_PARAMS.items()))])
+    folder = data_dir.rstrip("/")
+    files = folder_state(spark, f"{folder}/training_csv.parquet")
+    key = "|".join([folder, repr(files), __version__, repr(sorted(DEFAULT_PARAMS.items()))])
     tag = hashlib.sha1(key.encode()).hexdigest()[:16]
     return f"{scratch_root(spark)}/models/cancellation-{tag}"
 
@@ -110,9 +112,20 @@ def run_majority_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.majority_baseline(split_rows(spark, data_dir).where(F.col("is_test")))
 
 
+@contextmanager
+def kept(rows: DataFrame, *extra: str) -> Iterator[DataFrame]:
+    """What a fit reads of clean rows, held in memory while the block runs so that they are parsed once."""
+    rows = rows.select(*CATEGORICAL, *NUMERIC, "cancelled", "is_test", *extra).persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def train_model(rows: DataFrame, **params) -> CancellationModel:
     """Fit the full model on the train rows of ``rows`` (clean rows with ``is_test``)."""
-    return fit_classifier(rows, rows.where(~F.col("is_test")), **params)
+    with kept(rows) as clean_rows:
+        return fit_classifier(clean_rows, clean_rows.where(~F.col("is_test")), **params)
 
 
 def run_fit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,11 +143,15 @@ def current_model(spark: SparkSession, data_dir: str) -> CancellationModel | Non
     return None if latest is None else CancellationModel.load(latest)
 
 
-def trained_model(spark: SparkSession, data_dir: str, reuse: bool = True) -> CancellationModel:
-    """The newest model kept for ``data_dir``, trained and saved first when there is none."""
-    return load_or_train(
-        spark, model_store(spark, data_dir), reuse, lambda: train_model(split_rows(spark, data_dir))
-    )
+def trained_model(
+    spark: SparkSession, data_dir: str, reuse: bool = True, store: str | None = None
+) -> CancellationModel:
+    """The newest model in the folder ``store``, by default the one kept for ``data_dir``.
+
+    When that folder has no model yet, one is trained from ``data_dir`` and saved there first.
+    """
+    store = store or model_store(spark, data_dir)
+    return load_or_train(spark, store, reuse, lambda: train_model(split_rows(spark, data_dir)))
 
 
 def run_model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,32 +184,64 @@ def train_and_report(spark: SparkSession, rows: DataFrame, store: str) -> DataFr
 
     The rows are parsed once and kept until the report is written.
     """
-    rows = rows.select(*CATEGORICAL, *NUMERIC, "cancelled", "is_test").persist()
-    try:
-        model = train_model(rows)
-        path = save_version(spark, model, store)
-        report = evaluation.classification_report(model.predict(rows.where(F.col("is_test"))))
-        report.write.mode("errorifexists").parquet(f"{path}-report")
-    finally:
-        rows.unpersist()
+    with kept(rows) as clean_rows:
+        model = fit_classifier(clean_rows, clean_rows.where(~F.col("is_test")))
+        return save_and_report(spark, model, clean_rows.where(F.col("is_test")), store)
+
+
+def save_and_report(spark: SparkSession, model: CancellationModel, test: DataFrame, store: str) -> DataFrame:
+    """Save ``model`` as a new version in ``store``; print its report on ``test`` and write it beside the version."""
+    path = save_version(spark, model, store)
+    report = evaluation.classification_report(model.predict(test))
+    report.write.mode("errorifexists").parquet(f"{path}-report")
     saved = spark.read.parquet(f"{path}-report")
     saved.show(truncate=False)
     return saved
 
 
+def run_tune_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare boosting settings on held-back train rows; fit, report and save the best one.
+
+    Returns the comparison. The model goes to the folder of ``tuned_store``.
+    """
+    rows = split_rows(spark, data_dir).withColumn("validates", tuning.validates())
+    with kept(rows, "validates") as clean_rows:
+        test, train = clean_rows.where(F.col("is_test")), clean_rows.where(~F.col("is_test"))
+        compared, model = tuning.tune_classifier(clean_rows, train)
+        save_and_report(spark, model, test, tuned_store(spark, data_dir))
+    return compared
+
+
+def tuned_store(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the models that ``run_tune_classifier`` has chosen for ``data_dir``."""
+    return model_store(spark, data_dir) + "-tuned"
+
+
+def retrained_store(spark: SparkSession, table: str) -> str:
+    """Folder of the models that ``run_retrain_from_flights`` has fitted for the catalog table ``table``."""
+    return f"{scratch_root(spark)}/models/{table}"
+
+
+def run_backtest_latest_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on all years but the latest and compare predictions with that year's flights, per month."""
+    return backtest_latest_year(exploration.flights(spark, data_dir))
+
+
 def run_retrain_from_flights(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Whole training run: catalog table, prepared CSV folder, model and hold-out report.
 
     The flights of ``data_dir`` are loaded into the catalog table ``table`` (a new name unless
     given), prepared from there, and the model is trained on what was written. Prepared rows have
-    no line numbers, so the split goes by their content; equal rows fall on the same side.
+    no line numbers, so the split goes by their content; equal rows fall on the same side. Run again
+    with the same name to retrain: the name then stands for the newest flights. Scoring jobs use the
+    model when given the folder of ``retrained_store``.
     """
     table = preparation.load_flight_table(spark, data_dir, table)
     preparation.run_prepare_training_set(spark, table)
     rows = drop_incomplete(preparation.current_training_set(spark, table), TRAINING_COLUMNS)
     content = F.concat_ws(",", *(F.col(c).cast("string") for c in TRAINING_COLUMNS))
     split = rows.withColumn("is_test", hash_below(dataset.SPLIT_PREFIX, content, dataset.TEST_FRACTION))
-    return train_and_report(spark, split, f"{scratch_root(spark)}/models/{table}")
+    return train_and_report(spark, split, retrained_store(spark, table))
 
 
 def run_load_or_train_model(

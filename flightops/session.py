@@ -51,6 +51,15 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
+def folder_state(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """Number of files at ``path``, their bytes and the time of the last change, from the file system alone."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(hpath)
+    return int(summary.getFileCount()), int(summary.getLength()), int(fs.getFileStatus(hpath).getModificationTime())
+
+
 def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
     """Paths matching a glob pattern on its file system (driver-side listing, no job)."""
     jvm = spark.sparkContext._jvm

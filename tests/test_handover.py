@@ -12,7 +12,7 @@ from flightops.operators import profiling, rates
 from flightops.operators.prepare import TRAINING_COLUMNS
 from flightops.plans import exploration, preparation, serving, training
 from flightops.scoring.requests import parse_requests
-from flightops.session import new_folder, scratch_root
+from flightops.session import latest_version, new_folder, scratch_root
 from flightops.sources.prepared_csv import TRAINING_SCHEMA, read_prepared_csv, write_prepared_csv
 from flightops.sources.tables import require_columns
 from tests.conftest import as_multiset, scale_dir
@@ -33,6 +33,21 @@ def test_whole_training_run(spark, monkeypatch, capsys):
     assert set(first).isdisjoint(preparation.current_training_set(spark, "handed_over").inputFiles())
 
 
+def test_retraining_under_one_name_and_scoring_with_the_result(spark, monkeypatch):
+    monkeypatch.setattr("flightops.model.boosted.DEFAULT_PARAMS", {**training.DEFAULT_PARAMS, **QUICK})
+    monkeypatch.setattr(training, "train_model", lambda rows: pytest.fail("a retrained model is there"))
+    versions = []
+    for folder in ("odd", "sf0.001"):
+        training.run_retrain_from_flights(spark, scale_dir(folder), "kept_current")
+        versions.append(latest_version(spark, training.retrained_store(spark, "kept_current")))
+        assert spark.table("kept_current").count() == spark.read.parquet(f"{scale_dir(folder)}/flights.parquet").count()
+    assert versions[0] < versions[1]
+    scored = serving.run_score_request_table(
+        spark, scale_dir("sf0.001"), store=training.retrained_store(spark, "kept_current")
+    )
+    assert scored.where("error is null and p_cancelled is not null").count() > 0
+
+
 def test_prepared_csv_keeps_line_breaks_in_codes(spark):
     row = (datetime.date(2018, 1, 2), "A\nB", 1, "X\r\nY", 'q"\n,', 905, 1005, 1, 60, 300, 9, 1)
     path = new_folder(spark, "line-breaks")
