@@ -11,6 +11,7 @@ import json
 import os
 import re
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -19,11 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from flightops.llm.tokens import PieceCache, rows_of_ids
+
 WHITE_SPACE = "".join(chr(c) for c in range(0x3001) if chr(c).isspace())
-# Distinct pieces that a task remembers before it drops those not used lately.
-MAX_PIECES = 600_000
-# Texts that are encoded together.
-TEXTS = 100
 
 
 def byte_symbols() -> dict[str, int]:
@@ -54,8 +53,7 @@ class Vocabulary:
         self.tokens = pa.array(self.bytes_of, pa.large_binary())
         self.piece = re.compile(self.piece_pattern())
         self.certain = {c for c in " \t\n\r\f\v" if len(self.piece.findall(f"a{c}a")) == 2}
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        self.cache = PieceCache(self.piece.findall, self.learn)
 
     def piece_pattern(self) -> str:
         """A pattern for the pieces between certain cuts.
@@ -71,7 +69,7 @@ class Vocabulary:
         joined = "".join(c for c in WHITE_SPACE if c not in certain)
         return rf"\s*\S+(?:[{re.escape(joined)}]\s*\S*)*|\s+"
 
-    def learn(self, pieces: list[str]) -> None:
+    def learn(self, pieces: list[str]) -> Iterator[tuple[str, bytes]]:
         """Encode pieces not seen before.
 
         Pieces that begin with white space and end without can stand in one text, as every border
@@ -85,22 +83,10 @@ class Vocabulary:
         cuts = np.searchsorted(np.cumsum(self.length[ids]), ends) + 1 if inner else []
         data, at = ids.tobytes(), 0
         for piece, cut in zip(inner, (4 * np.asarray(cuts, int)).tolist()):
-            self.known[piece] = data[at:cut]
+            yield piece, data[at:cut]
             at = cut
-        self.known.update((p, array("i", e.ids).tobytes()) for p, e in zip(rest, encoded[1:]))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as 32-bit integers."""
-        split = [self.piece.findall(text) for text in texts]
-        new = set().union(*split).difference(self.known)
-        if len(self.known) + len(new) > MAX_PIECES:  # keep what was used since the last time
-            self.older, self.known = self.known, {}
-            new = set().union(*split)
-        used = new.intersection(self.older)
-        self.known.update((p, self.older[p]) for p in used)
-        if len(used) < len(new):
-            self.learn(list(new - used))
-        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
+        for piece, e in zip(rest, encoded[1:]):
+            yield piece, array("i", e.ids).tobytes()
 
     def decode(self, ids: np.ndarray) -> str:
         data = self.tokens.take(pa.array(ids)).buffers()[2]
@@ -128,12 +114,10 @@ def encode_texts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     content = read_tokenizer(docs, tokenizer_path)
 
     def encode(texts: pa.Array) -> pa.Array:
-        words = vocabulary(content.value)
-        ids = [x for at in range(0, len(texts), TEXTS) for x in words.encode([t.as_py() or "" for t in texts[at : at + TEXTS]])]
-        bounds = np.cumsum([0, *map(len, ids)]) // 4
-        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+        return vocabulary(content.value).cache.encode_column(texts)
 
-    return docs.withColumn("token_ids", F.arrow_udf(encode, "array<int>")("text"))
+    # Spark would otherwise encode again for every later use of the ids.
+    return docs.withColumn("token_ids", F.arrow_udf(encode, "array<int>").asNondeterministic()("text"))
 
 
 def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -145,8 +129,6 @@ def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def decode(column: pa.Array) -> pa.Array:
         words = vocabulary(content.value)
-        column = column.fill_null([]) if column.null_count else column
-        values, bounds = column.values.to_numpy(), column.offsets.to_numpy()
-        return pa.array([words.decode(values[a:b]) for a, b in zip(bounds[:-1], bounds[1:])], pa.string())
+        return pa.array([words.decode(ids) for ids in rows_of_ids(column)], pa.string())
 
     return encoded.withColumn("decoded", F.arrow_udf(decode, "string")("token_ids"))
