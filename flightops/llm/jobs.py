@@ -16,6 +16,7 @@ from flightops.llm import (
     line_dedup,
     neural_lm,
     quality_rules,
+    sentence_pieces,
     substring_dedup,
     url_rules,
 )
@@ -97,7 +98,21 @@ def run_encode_texts(spark: SparkSession, folder: str) -> DataFrame:
     """
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    coded = bpe.decode_ids(bpe.encode_texts(docs, path).drop("text"), path)
+    return token_digests(bpe.decode_ids(bpe.encode_texts(docs, path).drop("text"), path))
+
+
+def run_encode_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids and decoded text of every document under a vocabulary of word pieces, as counts and digests.
+
+    The model's folder comes from the environment variable ``TOKENIZER_DIR``.
+    """
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return token_digests(sentence_pieces.decode_ids(sentence_pieces.encode_texts(docs, path).drop("text"), path))
+
+
+def token_digests(coded: DataFrame) -> DataFrame:
+    """Number and digest of the ids of each row, and a digest of the text decoded from them."""
     return coded.select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
