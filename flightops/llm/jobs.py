@@ -16,6 +16,7 @@ from flightops.llm import (
     line_dedup,
     neural_lm,
     quality_rules,
+    resampling,
     sentence_pieces,
     substring_dedup,
     url_rules,
@@ -111,6 +112,13 @@ def run_encode_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return token_digests(sentence_pieces.decode_ids(sentence_pieces.encode_texts(docs, path).drop("text"), path))
 
 
+def run_resample_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Weight of every document by likeness to the benchmark, and the tenth drawn by these weights."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    drawn = resampling.resample(docs, read_table(spark, folder, "benchmark").select("text"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
 def token_digests(coded: DataFrame) -> DataFrame:
     """Number and digest of the ids of each row, and a digest of the text decoded from them."""
     return coded.select(

@@ -115,18 +115,23 @@ class Words:
         return np.repeat(np.arange(len(self.rows) - 1), np.diff(self.rows))
 
 
+def runs(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the runs of bytes marked ``inside`` start and end; none goes on into the next row."""
+    solid = np.zeros(len(inside) + 2, bool)
+    solid[1:-1] = inside
+    begins = solid[1:-1] & ~solid[:-2]
+    stops = solid[1:-1] & ~solid[2:]
+    inner = offsets[1:-1][(offsets[1:-1] > 0) & (offsets[1:-1] < len(inside))]
+    begins[inner] = solid[inner + 1]
+    stops[inner - 1] = solid[inner]
+    return np.flatnonzero(begins), np.flatnonzero(stops) + 1
+
+
 def words(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> Words:
     """Find the words of rows of bytes. ``lower`` turns A-Z into a-z first, and nothing else."""
     if lower:
         data = LOWER[data]
-    solid = np.zeros(len(data) + 2, bool)
-    solid[1:-1] = ~SPACE[data]
-    begins = solid[1:-1] & ~solid[:-2]
-    stops = solid[1:-1] & ~solid[2:]
-    inner = offsets[1:-1][(offsets[1:-1] > 0) & (offsets[1:-1] < len(data))]
-    begins[inner] = solid[inner + 1]  # a word never runs on into the next row
-    stops[inner - 1] = solid[inner]
-    starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
+    starts, ends = runs(~SPACE[data], offsets)
     power, _ = powers(len(data) + 1)
     prefix = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[: len(data)], out=prefix[1:])
