@@ -24,9 +24,9 @@ from flightops.llm.corpus import stored
 from flightops.llm.text import LOWER, pieces, runs
 
 BUCKETS = 10_000
-# Keys that every sorted run gives for choosing splitters, and how many of them make one range.
+# Keys that every sorted run gives for choosing splitters, and the most ranges made from them.
 KEYS_PER_RUN = 16
-KEYS_PER_RANGE = 4
+MAX_RANGES = 4096
 # Groups over which documents that can't be drawn are spread.
 SPREAD = 1024
 # Longer words are hashed one by one.
@@ -182,7 +182,7 @@ def rank_highest(scored: DataFrame, percent: int, eligible: Column) -> DataFrame
     def key(score, doc_id, row) -> tuple:
         return -score, doc_id is not None, doc_id, row
 
-    splitters = sorted(key(*r) for r in picked)[KEYS_PER_RANGE::KEYS_PER_RANGE]
+    splitters = sorted(key(*r) for r in picked)[:: 1 + len(picked) // MAX_RANGES]
     shared = scored.sparkSession.sparkContext.broadcast(splitters)
 
     def place(scores: pa.Array, ids: pa.Array, rows: pa.Array) -> pa.Array:

@@ -20,6 +20,7 @@ from itertools import chain
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 from flightops.llm.tokens import PieceCache, rows_of_ids
 
 SPACE = "▁"  # stands for a space inside pieces
+NO_PIECE = float("-inf")
 # Pairs of neighbours that a task remembers before it starts anew.
 MAX_PAIRS = 2_000_000
 
@@ -80,23 +82,33 @@ class PieceVocabulary:
         self.cache = PieceCache(self.cuts(characters).findall, self.learn)
 
     def cuts(self, characters: set[str]) -> re.Pattern:
-        """The parts of a text that no piece links: words with the spaces before them, if spaces stand
-        only at the start of pieces, and runs of characters outside the vocabulary."""
-        known = re.escape("".join(sorted(characters)))
+        """The parts of a text that no piece links: runs of characters outside the vocabulary, and words
+        with the spaces before them, if spaces stand only at the start of pieces. A word also ends before
+        a character that follows a letter in no piece. Spaces are still plain ones here."""
+        known = re.escape("".join(sorted(characters | {" "})))
         if any(SPACE in p.lstrip(SPACE) for p in self.ids):
             return re.compile(f"[{known}]+|[^{known}]+")
-        inner = re.escape("".join(sorted(characters - {SPACE})))
-        return re.compile(f"{SPACE}*[{inner}]+|{SPACE}+|[^{SPACE}{inner}]+")
+        letters = {c for c in characters if c.isalpha()}
+        after = {b for p in self.ids for a, b in zip(p, p[1:]) if a in letters}
+        word, closing, inner = (
+            re.escape("".join(sorted(x))) for x in (letters, characters - after - letters - {SPACE}, characters - {SPACE})
+        )
+        ends = f"[ {SPACE}]*[{word}]++(?=[{closing}])|" if closing else ""
+        return re.compile(f"{ends}[ {SPACE}]*[{inner}]+|[ {SPACE}]+|[^ {SPACE}{inner}]+")
 
     def merge(self, text: str) -> list[str]:
         """The pieces of a short text by merging the highest-scoring neighbours, the leftmost on a tie."""
-        parts = list(text)
-        while True:
-            joined = [(-self.score[x], k) for k, x in enumerate(map("".join, zip(parts, parts[1:]))) if x in self.score]
-            if not joined:
-                return parts
-            k = min(joined)[1]
+        parts, score = list(text), self.score.get
+        pairs = [score(a + b, NO_PIECE) for a, b in zip(parts, parts[1:])]
+        while pairs and (best := max(pairs)) > NO_PIECE:
+            k = pairs.index(best)
             parts[k : k + 2] = [parts[k] + parts[k + 1]]
+            del pairs[k]
+            if k:
+                pairs[k - 1] = score(parts[k - 1] + parts[k], NO_PIECE)
+            if k < len(pairs):
+                pairs[k] = score(parts[k] + parts[k + 1], NO_PIECE)
+        return parts
 
     def pair_fits(self, left: int, right: int) -> bool:
         """Whether two pieces stay as they are when their characters are merged anew."""
@@ -144,8 +156,8 @@ class PieceVocabulary:
             start = stop + 1
 
     def learn(self, pieces: list[str]) -> Iterator[tuple[str, bytes]]:
-        known = [p for p in pieces if p[0] in self.ids]
-        for piece, ids in zip(known, self.split_known(known)):
+        known = [p for p in pieces if p[0] == " " or p[0] in self.ids]
+        for piece, ids in zip(known, self.split_known([p.replace(" ", SPACE) for p in known])):
             yield piece, array("i", ids).tobytes()
         for piece in set(pieces).difference(known):
             ids = [self.of_byte[b] for b in piece.encode()] if self.has_bytes else [self.unknown] * len(piece)
@@ -153,8 +165,8 @@ class PieceVocabulary:
 
     def encode_column(self, texts: pa.Array) -> pa.ListArray:
         # The model puts a space before every text that is not empty.
-        marked = [SPACE + t.replace(" ", SPACE) if t else "" for t in texts.to_pylist()]
-        return self.cache.encode_column(pa.array(marked, pa.large_string()))
+        spaced = pc.binary_join_element_wise(pc.if_else(pc.equal(texts, ""), "", " "), texts, "")
+        return self.cache.encode_column(spaced)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of some ids, without the space that encoding puts in front."""

@@ -54,7 +54,7 @@ def test_tables_equal_the_plain_version(spark, folder):
 
 
 def test_odd_rows_and_many_ranges(spark, monkeypatch):
-    monkeypatch.setattr(resampling, "KEYS_PER_RANGE", 1)
+    monkeypatch.setattr(resampling, "MAX_RANGES", 20)
     draw = np.random.default_rng(1)
     texts = [" ".join(f"W{x}" for x in draw.integers(40, size=draw.integers(1, 30))) for _ in range(600)]
     rows = [(k % 500, t) for k, t in enumerate(texts)]  # some ids stand for two texts
