@@ -15,6 +15,7 @@ from flightops.llm import (
     language,
     line_dedup,
     neural_lm,
+    phrases,
     quality_rules,
     resampling,
     sentence_pieces,
@@ -112,6 +113,11 @@ def run_encode_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return token_digests(sentence_pieces.decode_ids(sentence_pieces.encode_texts(docs, path).drop("text"), path))
 
 
+def run_mine_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 firmest phrases of two or three words in each language."""
+    return phrases.mine_phrases(read_table(spark, folder, "documents"))
+
+
 def run_resample_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Weight of every document by likeness to the benchmark, and the tenth drawn by these weights."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
