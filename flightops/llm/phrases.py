@@ -24,7 +24,7 @@ from flightops.llm.corpus import stored
 from flightops.llm.text import LOWER, mix, runs, span_hashes, utf8
 
 # Bytes of text in a shard, and rows that a task hands over at a time.
-SHARD_BYTES = 24 << 20
+SHARD_BYTES = 12 << 20
 BATCH_ROWS = 50_000
 # Size of the bitmap of frequent phrases, in bits, and the bits that Spark packs into one row of it.
 FILTER_BITS = 1 << 27
