@@ -41,6 +41,11 @@ class Similarity:
         length = size - -(-self.percent * size // 100) + 1
         return np.where(100 * size >= self.percent * (size + 1), length, 0)
 
+    def size_class(self, size: np.ndarray) -> np.ndarray:
+        """Classes of set sizes. Sets whose sizes let them be similar are in the same or the next one."""
+        width = np.log(100 / self.percent) * (1 + 1e-9) if self.percent < 100 else np.inf
+        return (np.log(np.maximum(size, 1)) / width).astype(np.int64)
+
     @property
     def counted(self) -> np.uint64:
         """Shingles with smaller hashes come first, the rarest of them in front; others by hash.
@@ -86,10 +91,11 @@ def describe_texts(texts: pa.Array, rule: Similarity) -> pa.Array:
 def first_shingles(texts: pa.Array, rule: Similarity) -> pa.Array:
     """The shingles of each set that may be in its prefix, and how many of them are too many.
 
-    Which ones are, depends on how many documents have them. ``node`` is half of the set's print.
+    Which ones are, depends on how many documents have them. ``node`` is half of the set's print and
+    ``size`` the class of its size.
     """
-    names = ["node", "spare", "keys"]
-    made = [pa.array([], pa.struct(zip(names, [pa.int64(), pa.int64(), pa.list_(pa.int64())])))]
+    names = ["node", "spare", "size", "keys"]
+    made = [pa.array([], pa.struct(zip(names, [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64())])))]
     for data, offsets in pieces(texts):
         sets, bounds = shingle_sets(data, offsets, rule.words)
         size = np.diff(bounds)
@@ -98,27 +104,29 @@ def first_shingles(texts: pa.Array, rule: Similarity) -> pa.Array:
         taken = np.where(prefix > 0, np.maximum(prefix, counted), 0)
         keys = sets[np.arange(len(sets)) - np.repeat(bounds[:-1], size) < np.repeat(taken, size)]
         listed = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *taken]), pa.int32()), pa.array(keys.view(np.int64)))
-        made.append(pa.StructArray.from_arrays([set_sums(mix(sets), bounds), pa.array(taken - prefix), listed], names))
+        columns = [set_sums(mix(sets), bounds), pa.array(taken - prefix), pa.array(rule.size_class(size)), listed]
+        made.append(pa.StructArray.from_arrays(columns, names))
     return pa.concat_arrays(made)
 
 
 def shared_keys(batches):
-    """Stream sorted rows ``key``, ``node``, ``spare`` and keep keys that several nodes have.
+    """Stream sorted rows ``key``, ``node``, ``spare``, ``size`` and keep keys that several nodes have.
 
     Adds the number of nodes, ``COMMON`` at most. The first and last keys of a task may go on in
     another one: their rows all stay, and each is also returned without a node.
     """
-    names = ["key", "node", "spare"]
-    held = [np.zeros(0, np.int64)] * 3
+    names = ["key", "node", "spare", "size"]
+    held = [np.zeros(0, np.int64)] * 4
     first = full = None
     for batch in chain(batches, [None]):
         if batch is not None:
             held = [np.append(h, batch[c].to_numpy()) for h, c in zip(held, names)]
         if not len(held[0]):
             continue
-        key, node, _ = held
+        key, node = held[:2]
         fresh = np.append(True, (key[1:] != key[:-1]) | (node[1:] != node[:-1]))
-        key, node, spare = held = [h[fresh] for h in held]
+        held = [h[fresh] for h in held]
+        key = held[0]
         first = key[0] if first is None else first
         begins = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
         length = np.diff(np.append(begins, len(key)))
@@ -132,29 +140,37 @@ def shared_keys(batches):
             end = len(key) - 1 if full is not None else begins[-1]
         count = np.repeat(count, length)[:end]
         keep = (count > 1) | (key[:end] == first) | ((key[:end] == key[-1]) & (batch is None))
-        yield pa.RecordBatch.from_arrays([pa.array(x[:end][keep]) for x in (key, node, spare, count)], [*names, "count"])
+        yield pa.RecordBatch.from_arrays([pa.array(x[:end][keep]) for x in (*held, count)], [*names, "count"])
         held = [h[end:] for h in held]
         if batch is None:
             ends = pa.array(np.unique([first, key[-1]]))
             none = pa.nulls(len(ends), pa.int64())
-            yield pa.RecordBatch.from_arrays([ends, none, none, none], [*names, "count"])
+            yield pa.RecordBatch.from_arrays([ends, none, none, none, none], [*names, "count"])
 
 
 def prefix_keys(docs: DataFrame, rule: Similarity) -> DataFrame:
-    """Rows ``key``, ``node``: the shingles in the prefix of each set that other sets have too."""
-    found = F.arrow_udf(lambda t: first_shingles(t, rule), "struct<node:bigint,spare:bigint,keys:array<bigint>>")
-    rows = docs.select(found("text").alias("set")).select("set.node", "set.spare", F.explode("set.keys").alias("key"))
-    rows = rows.select("key", "node", "spare").repartitionByRange("key", "node").sortWithinPartitions("key", "node")
-    shared = stored(rows.mapInArrow(shared_keys, "key bigint, node bigint, spare bigint, count bigint"), "shared-shingles")
+    """Rows ``key``, ``node``: the shingles in the prefix of each set that other sets have too.
+
+    A key also stands for a class of set sizes, and every set is in two of them. So sets that are too
+    unlike in size don't meet, and unlike documents seldom chain together.
+    """
+    kind = "struct<node:bigint,spare:bigint,size:bigint,keys:array<bigint>>"
+    found = F.arrow_udf(lambda t: first_shingles(t, rule), kind)
+    rows = docs.select(found("text").alias("set")).select(
+        F.explode("set.keys").alias("key"), "set.node", "set.spare", "set.size"
+    )
+    rows = rows.repartitionByRange("key", "node").sortWithinPartitions("key", "node")
+    shared = stored(rows.mapInArrow(shared_keys, "key long, node long, spare long, size long, count long"), "shared-shingles")
     # Two rows for each task at most.
     split = shared.where("node is null").groupBy("key").count().where("count > 1").select("key", F.lit(True).alias("split"))
     shared = shared.where("node is not null").join(F.broadcast(split), "key", "left")
     shared = shared.withColumn("count", F.when(F.col("split"), COMMON).otherwise(F.col("count"))).where("count > 1")
     own = Window.partitionBy("node")
     ranked = shared.select(
-        "key", "node", "spare", F.row_number().over(own.orderBy("count", "key")).alias("rank"), F.count("key").over(own).alias("n")
+        "key", "node", "spare", "size", F.row_number().over(own.orderBy("count", "key")).alias("rank"), F.count("key").over(own).alias("n")
     )
-    return ranked.where("rank <= n - spare").select("key", "node")
+    sizes = F.explode(F.array(F.col("size"), F.col("size") + 1)).alias("size")
+    return ranked.where("rank <= n - spare").select("key", "node", sizes).select(F.xxhash64("key", "size").alias("key"), "node")
 
 
 def link_equal_keys(rows: DataFrame) -> DataFrame:
@@ -275,7 +291,6 @@ def group_rows(docs: DataFrame, rule: Similarity) -> DataFrame:
 
     ``group`` tells groups apart, whatever ids their rows have. It is null for texts without words.
     """
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     describe = F.arrow_udf(lambda t: describe_texts(t, rule), "struct<n:bigint,s1:bigint,s2:bigint>")
     rows = docs.select("doc_id", *row_key(), describe("text").alias("set"))
     rows = stored(rows.select("doc_id", "k1", "k2", "set.*"), "shingle-sets")
@@ -292,11 +307,13 @@ def group_rows(docs: DataFrame, rule: Similarity) -> DataFrame:
     sizes = members.groupBy("root").agg(F.ceil(F.sum("n") / CHUNK_SHINGLES).cast("int").alias("chunks"))
     members = members.join(bounded_broadcast(sizes), "root").withColumn("own", F.pmod("s2", "chunks").cast("int"))
     members = stored(members, "cluster-members")
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    searches = max(parts, (members.agg(F.sum("n")).first()[0] or 0) // CHUNK_SHINGLES)  # for all small clusters
     texts = docs.select("text", *row_key()).join(bounded_broadcast(members), ["k1", "k2"])
     pairs = texts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
     small = F.col("chunks") == 1
     chunk = pairs.select(
-        F.when(small, F.pmod(F.xxhash64("root"), F.lit(4 * parts))).otherwise(F.col("root")).alias("cluster"),
+        F.when(small, F.pmod(F.xxhash64("root"), F.lit(searches))).otherwise(F.col("root")).alias("cluster"),
         F.when(small, -1).otherwise(F.least("own", "other")).alias("low"),
         F.greatest("own", "other").alias("high"),
         F.col("own").alias("side"),
