@@ -24,7 +24,7 @@ from flightops.llm.corpus import stored
 from flightops.llm.text import LOWER, mix, runs, span_hashes, utf8
 
 # Bytes of text in a shard, and rows that a task hands over at a time.
-SHARD_BYTES = 12 << 20
+SHARD_BYTES = 8 << 20
 BATCH_ROWS = 50_000
 # Size of the bitmap of frequent phrases, in bits, and the bits that Spark packs into one row of it.
 FILTER_BITS = 1 << 27
@@ -72,7 +72,7 @@ class ShardIndex:
         salts = np.array([salt[x] for x in langs], np.uint64)
         # A word of one language is never the same as one of another.
         self.ids = mix(span_hashes(self.data, self.starts, self.ends) ^ salts[self.row])
-        piece = np.cumsum(BREAK[self.data], dtype=np.int64)[self.starts] + self.row
+        piece = np.searchsorted(np.flatnonzero(BREAK[self.data]), self.starts) + self.row
         self.linked = np.zeros(len(self.ids), bool)  # whether the next word belongs to the same piece
         self.linked[:-1] = piece[1:] == piece[:-1]
         self.order = np.argsort(self.ids, kind="stable")
@@ -134,23 +134,37 @@ def handed_over(columns: dict[str, pa.Array | np.ndarray]) -> Iterator[pa.Record
     return (whole.slice(at, BATCH_ROWS) for at in range(0, len(whole), BATCH_ROWS))
 
 
+def words_and_pairs(index: ShardIndex) -> Iterator[pa.RecordBatch]:
+    """The words of a shard with text and language, then its pairs, each with its count."""
+    place, n = index.counts()
+    lang = pa.array(index.langs, pa.string()).take(pa.array(index.row[place]))
+    none = pa.nulls(len(n), pa.int64())
+    yield from handed_over(
+        {"w1": index.ids[place].view(np.int64), "w2": none, "lang": lang, "word": index.texts(place), "n": n}
+    )
+    index.longer()
+    place, n = index.counts()
+    none = pa.nulls(len(n), pa.string())
+    ids = [index.ids[place + k].view(np.int64) for k in range(2)]
+    yield from handed_over({"w1": ids[0], "w2": ids[1], "lang": none, "word": none, "n": n})
+
+
+def longer_phrases(index: ShardIndex, size: int, filters: dict) -> Iterator[pa.RecordBatch]:
+    """The phrases of ``size`` words in a shard whose parts the bitmaps let through, with their counts."""
+    for depth in range(2, size):
+        index.longer()
+        index.keep(depth, filters[depth].value)
+    index.longer()
+    place, n = index.counts()
+    yield from handed_over({f"w{k + 1}": index.ids[place + k].view(np.int64) for k in range(size)} | {"n": n})
+
+
 def count_words_and_pairs(docs: DataFrame, min_count: int, shard_bytes: int) -> DataFrame:
     """All words with their counts, and the pairs of words found at least ``min_count`` times."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in shards(batches, shard_bytes):
-            index = ShardIndex(*shard)
-            place, n = index.counts()
-            lang = pa.array(index.langs, pa.string()).take(pa.array(index.row[place]))
-            none = pa.nulls(len(n), pa.int64())
-            yield from handed_over(
-                {"w1": index.ids[place].view(np.int64), "w2": none, "lang": lang, "word": index.texts(place), "n": n}
-            )
-            index.longer()
-            place, n = index.counts()
-            none = pa.nulls(len(n), pa.string())
-            ids = [index.ids[place + k].view(np.int64) for k in range(2)]
-            yield from handed_over({"w1": ids[0], "w2": ids[1], "lang": none, "word": none, "n": n})
+            yield from words_and_pairs(ShardIndex(*shard))  # held only here, so one index is in memory
 
     found = docs.mapInArrow(count, "w1 long, w2 long, lang string, word string, n long")
     # Shards hold each phrase once, so adding up before the exchange would save nothing.
@@ -164,13 +178,7 @@ def count_longer(docs: DataFrame, size: int, filters: dict, min_count: int, shar
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in shards(batches, shard_bytes):
-            index = ShardIndex(*shard)
-            for depth in range(2, size):
-                index.longer()
-                index.keep(depth, filters[depth].value)
-            index.longer()
-            place, n = index.counts()
-            yield from handed_over({c: index.ids[place + k].view(np.int64) for k, c in enumerate(names)} | {"n": n})
+            yield from longer_phrases(ShardIndex(*shard), size, filters)
 
     found = docs.mapInArrow(count, ", ".join(f"{c} long" for c in [*names, "n"]))
     found = found.repartition(*names).groupBy(*names).agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
