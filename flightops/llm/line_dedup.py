@@ -17,17 +17,16 @@ KEY_PARTS = 32
 
 
 def line_bitmaps(docs: DataFrame, min_docs: int, keep_first: bool) -> DataFrame:
-    """One row per document key: line count, dropped lines, and a bit for every dropped line.
+    """One row per document key: the number of dropped lines, and a bit for every line, set if it is dropped.
 
-    Hashes are dealt out by range with a second sort by document and position, so the first
+    Empty lines are never dropped and are not exchanged. Hashes are dealt out by range with a second sort by document and position, so the first
     occurrence in a document, and in the corpus, is found while streaming over sorted rows.
     """
     lines = docs.select("k1", "k2", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
     lines = lines.withColumn("line", F.btrim("line", F.lit(WHITE_SPACE))).withColumn("line", lower_ascii(F.col("line")))
-    full = F.col("line") != ""
-    lines = lines.select(
-        F.when(full, F.xxhash64("line")).alias("h1"),
-        F.when(full, F.xxhash64(F.lit(1), F.col("line"))).alias("h2"),
+    lines = lines.where(F.col("line") != "").select(
+        F.xxhash64("line").alias("h1"),
+        F.xxhash64(F.lit(1), F.col("line")).alias("h2"),
         F.pmod("k1", F.lit(KEY_PARTS)).cast("int").alias("part"),
         "k1",
         "k2",
@@ -40,25 +39,21 @@ def line_bitmaps(docs: DataFrame, min_docs: int, keep_first: bool) -> DataFrame:
     lines = lines.withColumn("opens", before.isNull() | (before != F.struct("k1", "k2")))
 
     common = (
-        lines.where(F.col("opens") & F.col("h1").isNotNull())
+        lines.where("opens")
         .groupBy("h1", "h2")
         .agg(F.count(F.lit(1)).alias("n_docs"), F.min(F.struct("k1", "k2", "pos")).alias("first"))
         .where(F.col("n_docs") >= min_docs)
         .select("h1", "h2", "first")
     )
-    dropped = F.col("first").isNotNull()
+    dropped = lines.join(common, ["h1", "h2"])
     if keep_first:
-        dropped &= (F.col("first.k1") != F.col("k1")) | (F.col("first.k2") != F.col("k2"))
-    marked = lines.join(common, ["h1", "h2"], "left").select(
-        "k1", "k2", "pos", dropped.cast("long").alias("drop")
-    )
-    words = marked.groupBy("k1", "k2", F.shiftright("pos", 6).alias("word")).agg(
-        F.expr("bit_or(shiftleft(drop, pos % 64))").alias("bits"),
-        F.max("pos").alias("last"),
-    )
+        dropped = dropped.where((F.col("first.k1") != F.col("k1")) | (F.col("first.k2") != F.col("k2")))
+    bits = dropped.select("k1", "k2", F.shiftright("pos", 6).alias("word"), F.expr("shiftleft(1L, pos % 64)").alias("bits"))
+    last = F.shiftright(F.size(F.split("text", "\n")) - 1, 6)
+    none = docs.select("k1", "k2", F.explode(F.sequence(F.lit(0), last)).alias("word"), F.lit(0).cast("long").alias("bits"))
+    words = bits.union(none).groupBy("k1", "k2", "word").agg(F.bit_or("bits").alias("bits"))
     return words.groupBy("k1", "k2").agg(
-        (F.max("last") + F.lit(1).cast("long")).alias("n_lines"),
-        F.sum(F.bit_count("bits")).alias("n_dropped"),
+        F.sum(F.bit_count("bits")).cast("long").alias("n_dropped"),
         F.sort_array(F.collect_list(F.struct("word", "bits"))).getField("bits").alias("bits"),
     )
 
@@ -79,12 +74,10 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, keep_first: bool = Fa
     packed = docs.withColumn("text", text).select(F.struct("*").alias("doc"), *row_key())
     slim = docs.select("doc_id", text.alias("text")).select(*row_key(), "text")
     bitmaps = line_bitmaps(slim, min_docs, keep_first)
-    lines = F.filter(
-        F.split("doc.text", "\n"),
-        lambda _, i: F.getbit(F.get("bits", F.shiftright(i, 6)), i % 64) == 0,
-    )
+    lines = F.split("doc.text", "\n")
+    left = F.filter(lines, lambda _, i: F.getbit(F.get("bits", F.shiftright(i, 6)), i % 64) == 0)
     kept = packed.join(bitmaps.hint("shuffle_hash"), ["k1", "k2"]).select(
-        "doc", F.array_join(lines, "\n").alias("text"), "n_lines", "n_dropped"
+        "doc", F.array_join(left, "\n").alias("text"), F.size(lines).cast("long").alias("n_lines"), "n_dropped"
     )
     own = ("text", "n_lines", "n_dropped")
     return kept.select(

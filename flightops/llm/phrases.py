@@ -29,6 +29,8 @@ BATCH_ROWS = 50_000
 # Size of the bitmap of frequent phrases, in bits, and the bits that Spark packs into one row of it.
 FILTER_BITS = 1 << 27
 ROW_BITS = 32_768
+# Parts of a language that are ranked on their own first.
+RANKED_PARTS = 64
 
 BREAK = np.zeros(256, bool)
 BREAK[[*b".,;:!?", *range(10, 14)]] = True
@@ -271,8 +273,12 @@ def mine_phrases(
         longer = free.select("n", F.explode(within(longest)).alias("ids")).groupBy("ids").agg(F.max("n").alias("longer"))
         held = 100 * F.coalesce("longer", F.lit(0)) >= cover_percent * F.col("n")
         free = free.join(longer, "ids", "left").where(~held)
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("n"), F.asc("phrase"))
-    ranked = free.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
-    return ranked.join(totals, "lang").select(
+    order = [F.desc("score"), F.desc("n"), F.asc("phrase")]
+    # First the best of each part of a language, so that no task ranks all its phrases.
+    part = F.pmod(F.xxhash64("ids"), F.lit(RANKED_PARTS))
+    for keys in (["lang", part], ["lang"]):
+        ranks = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        free = free.withColumn("rank", ranks).where(F.col("rank") <= top)
+    return free.join(totals, "lang").select(
         "lang", F.col("rank").cast("long"), "phrase", F.col("n").alias("a"), "l", "r", F.col("total").alias("n"), "score"
     )

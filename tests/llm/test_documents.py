@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flightops.llm.language import fit_language_model, identify_language
+from flightops.llm import line_dedup
 from flightops.llm.line_dedup import drop_common_lines
 from flightops.llm.quality_rules import METRICS, apply_host_verdicts, quality_metrics
 from tests.llm import plain
@@ -110,3 +111,14 @@ def test_language_rejects_what_is_far_from_every_centroid(spark):
 def test_language_without_labelled_rows(spark):
     model = fit_language_model(spark.createDataFrame([], "text string, lang string"))
     assert [r.lang_pred for r in identify_language(rows(spark, {1: "any text"}), model).collect()] == ["und"]
+
+
+def test_blank_lines_are_not_exchanged(spark):
+    """Empty lines, which may be a third of all, stay where they are; long texts keep every line in place."""
+    long = "\n".join(["", " ", "x"][k % 3] + ("" if k % 500 else str(k)) for k in range(3000))
+    texts = {1: long, 2: "\n" * 5000, 3: "x", 4: None}
+    got = {r.doc_id: (r.n_lines, r.n_dropped, r.text) for r in drop_common_lines(rows(spark, texts), 2).collect()}
+    assert got == plain.common_lines(texts, 2)
+    keyed = spark.createDataFrame([(1, 1, "\n\n \n")], "k1 long, k2 long, text string")
+    found = line_dedup.line_bitmaps(keyed, 1, False).collect()
+    assert [(r.n_dropped, r.bits) for r in found] == [(0, [0])]
