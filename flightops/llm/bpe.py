@@ -11,16 +11,15 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from flightops.llm.tokens import PieceCache, rows_of_ids
+from flightops.llm.tokens import PieceCache, with_ids, with_ids_and_text, with_text
 
 WHITE_SPACE = "".join(chr(c) for c in range(0x3001) if chr(c).isspace())
 
@@ -88,6 +87,9 @@ class Vocabulary:
         for piece, e in zip(rest, encoded[1:]):
             yield piece, array("i", e.ids).tobytes()
 
+    def encode_column(self, texts: pa.Array) -> pa.ListArray:
+        return self.cache.encode_column(texts)
+
     def decode(self, ids: np.ndarray) -> str:
         data = self.tokens.take(pa.array(ids)).buffers()[2]
         return data.to_pybytes().decode("utf-8", "replace") if data else ""
@@ -99,10 +101,11 @@ def vocabulary(content: str) -> Vocabulary:
     return Vocabulary(content)
 
 
-def read_tokenizer(docs: DataFrame, path: str):
-    """The tokenizer file as a broadcast string, so executors need no copy of the file."""
+def reader(docs: DataFrame, path: str) -> Callable[[], Vocabulary]:
+    """Gives tasks the vocabulary of a tokenizer file. The file is broadcast, so executors need no copy."""
     with open(path, encoding="utf-8") as f:
-        return docs.sparkSession.sparkContext.broadcast(f.read())
+        content = docs.sparkSession.sparkContext.broadcast(f.read())
+    return lambda: vocabulary(content.value)
 
 
 def encode_texts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -111,13 +114,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     The ids are those the tokenizer gives for the text in one piece without adding special tokens;
     the string of a special token inside a text becomes that token.
     """
-    content = read_tokenizer(docs, tokenizer_path)
-
-    def encode(texts: pa.Array) -> pa.Array:
-        return vocabulary(content.value).cache.encode_column(texts)
-
-    # Spark would otherwise encode again for every later use of the ids.
-    return docs.withColumn("token_ids", F.arrow_udf(encode, "array<int>").asNondeterministic()("text"))
+    return with_ids(docs, reader(docs, tokenizer_path))
 
 
 def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -125,10 +122,9 @@ def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 
     Bytes that are no valid UTF-8 are read as replacement characters.
     """
-    content = read_tokenizer(encoded, tokenizer_path)
+    return with_text(encoded, reader(encoded, tokenizer_path))
 
-    def decode(column: pa.Array) -> pa.Array:
-        words = vocabulary(content.value)
-        return pa.array([words.decode(ids) for ids in rows_of_ids(column)], pa.string())
 
-    return encoded.withColumn("decoded", F.arrow_udf(decode, "string")("token_ids"))
+def round_trip(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """Replace ``text`` by ``token_ids`` and ``decoded``, as the two functions above make them."""
+    return with_ids_and_text(docs, reader(docs, tokenizer_path))

@@ -100,7 +100,7 @@ def run_encode_texts(spark: SparkSession, folder: str) -> DataFrame:
     """
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return token_digests(bpe.decode_ids(bpe.encode_texts(docs, path).drop("text"), path))
+    return token_digests(bpe.round_trip(docs, path))
 
 
 def run_encode_pieces(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,7 +110,7 @@ def run_encode_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return token_digests(sentence_pieces.decode_ids(sentence_pieces.encode_texts(docs, path).drop("text"), path))
+    return token_digests(sentence_pieces.round_trip(docs, path))
 
 
 def run_mine_phrases(spark: SparkSession, folder: str) -> DataFrame:

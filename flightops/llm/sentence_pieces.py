@@ -13,7 +13,7 @@ import codecs
 import re
 import sys
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -23,14 +23,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from flightops.llm.tokens import PieceCache, rows_of_ids
+from flightops.llm.tokens import PieceCache, with_ids, with_ids_and_text, with_text
 
 SPACE = "▁"  # stands for a space inside pieces
 NO_PIECE = float("-inf")
 # Pairs of neighbours that a task remembers before it starts anew.
-MAX_PAIRS = 2_000_000
+MAX_PAIRS = 500_000
 
 # Every byte that is no valid UTF-8 becomes a replacement character of its own.
 codecs.register_error("each-byte", lambda error: ("�", error.start + 1))
@@ -189,10 +188,11 @@ def vocabulary(model: bytes) -> PieceVocabulary:
     return PieceVocabulary(model)
 
 
-def read_model(docs: DataFrame, path: str):
-    """The model file as a broadcast, so executors need no copy of it."""
+def reader(docs: DataFrame, path: str) -> Callable[[], PieceVocabulary]:
+    """Gives tasks the vocabulary of a model file. The file is broadcast, so executors need no copy."""
     with open(path, "rb") as f:
-        return docs.sparkSession.sparkContext.broadcast(f.read())
+        model = docs.sparkSession.sparkContext.broadcast(f.read())
+    return lambda: vocabulary(model.value)
 
 
 def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
@@ -203,21 +203,14 @@ def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
     the unknown id if the model has no bytes. Repeated rows and rows without an id are encoded like all
     others. An own column ``token_ids`` is replaced.
     """
-    model = read_model(docs, model_path)
-
-    def encode(texts: pa.Array) -> pa.Array:
-        return vocabulary(model.value).encode_column(texts)
-
-    # Spark would otherwise encode again for every later use of the ids.
-    return docs.withColumn("token_ids", F.arrow_udf(encode, "array<int>").asNondeterministic()("text"))
+    return with_ids(docs, reader(docs, model_path))
 
 
 def decode_ids(encoded: DataFrame, model_path: str) -> DataFrame:
     """Add ``decoded``, the text of ``token_ids``; null ids give an empty text."""
-    model = read_model(encoded, model_path)
+    return with_text(encoded, reader(encoded, model_path))
 
-    def decode(column: pa.Array) -> pa.Array:
-        words = vocabulary(model.value)
-        return pa.array([words.decode(ids) for ids in rows_of_ids(column)], pa.string())
 
-    return encoded.withColumn("decoded", F.arrow_udf(decode, "string")("token_ids"))
+def round_trip(docs: DataFrame, model_path: str) -> DataFrame:
+    """Replace ``text`` by ``token_ids`` and ``decoded``, as the two functions above make them."""
+    return with_ids_and_text(docs, reader(docs, model_path))

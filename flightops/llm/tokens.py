@@ -6,9 +6,11 @@ from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Distinct pieces that a task remembers before it drops those not used lately.
-MAX_PIECES = 600_000
+MAX_PIECES = 400_000
 # Texts that are encoded together.
 TEXTS = 100
 
@@ -58,3 +60,34 @@ def rows_of_ids(column: pa.ListArray) -> Iterable[np.ndarray]:
     column = column.fill_null([]) if column.null_count else column
     values, bounds = column.values.to_numpy(), column.offsets.to_numpy()
     return (values[a:b] for a, b in zip(bounds[:-1], bounds[1:]))
+
+
+# ``words`` below gives a task its vocabulary, which has ``encode_column`` and ``decode``. Encoding is
+# marked as not deterministic, or Spark would encode again for every later use of the ids.
+
+
+def with_ids(docs: DataFrame, words: Callable) -> DataFrame:
+    """Add ``token_ids``, the ids of ``text``."""
+    encode = F.arrow_udf(lambda texts: words().encode_column(texts), "array<int>").asNondeterministic()
+    return docs.withColumn("token_ids", encode("text"))
+
+
+def decoded(ids: pa.ListArray, words) -> pa.Array:
+    return pa.array([words.decode(row) for row in rows_of_ids(ids)], pa.string())
+
+
+def with_text(encoded: DataFrame, words: Callable) -> DataFrame:
+    """Add ``decoded``, the text of ``token_ids``."""
+    return encoded.withColumn("decoded", F.arrow_udf(lambda ids: decoded(ids, words()), "string")("token_ids"))
+
+
+def with_ids_and_text(docs: DataFrame, words: Callable) -> DataFrame:
+    """Replace ``text`` by its ``token_ids`` and by ``decoded``, what they say, in one pass of one worker."""
+
+    def both(texts: pa.Array) -> pa.Array:
+        ids = words().encode_column(texts)
+        return pa.StructArray.from_arrays([ids, decoded(ids, words())], ["token_ids", "decoded"])
+
+    coded = F.arrow_udf(both, "struct<token_ids:array<int>,decoded:string>").asNondeterministic()
+    rest = [F.col(c) for c in docs.columns if c not in ("text", "token_ids", "decoded")]
+    return docs.select(*rest, coded("text").alias("token_ids")).select(*rest, "token_ids.token_ids", "token_ids.decoded")
