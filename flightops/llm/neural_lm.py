@@ -1,9 +1,11 @@
 """Score documents with a log-bilinear language model trained by noise-contrastive estimation.
 
 Words fall into classes: each frequent word is its own class, the others are grouped by their last
-letters. A log-bilinear network predicts the class of a word from the classes before it; the word's
-share of its class comes from counts over the whole corpus. Together they give every text a
-normalised probability.
+letters. A log-bilinear network predicts the class of a word from the classes before it. Below each
+group of rare words stands a binary tree that deals them into cells; at every fork the same context
+says which way to go. The more distinct words a corpus has, the deeper the trees. A word's share of
+its cell comes from counts over the whole corpus. Together they give every text a normalised
+probability.
 
 Words never reach the driver. Documents are dealt into blocks; each block asks the buckets of its
 words for their counts. Every training document takes part in the counts and, once, in the training
@@ -12,6 +14,7 @@ of the network, whose parameters are averaged over the blocks of a round.
 
 from __future__ import annotations
 
+import copy
 import math
 from dataclasses import dataclass
 
@@ -46,6 +49,11 @@ class ModelShape:
         return 1 + self.frequent + ENDINGS
 
 
+def tree_depth(distinct: int) -> int:
+    """Forks above each cell: the cells of all trees grow with the distinct words to the power 2/3."""
+    return max(0, round(math.log2(max(distinct, 1)) * 2 / 3 - math.log2(ENDINGS)))
+
+
 def token_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit key for each token of each text, its end included, and where each text's begin.
 
@@ -86,7 +94,8 @@ def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
 def answer_counts(rows: pa.Table, frequent: int) -> pa.Table:
     """Sum the counts of one bucket. Each block gets those of its words back, in the order it asked.
 
-    A row without a block has what the corpus needs: the counts by ending, and the commonest words.
+    A row without a block has what the corpus needs: the bucket's words with their counts, and the
+    commonest of them.
     """
     asked = [np.frombuffer(k, np.uint64) for k in rows["keys"].to_pylist()]
     told = [np.frombuffer(c, np.int64) for c in rows["counts"].to_pylist()]
@@ -95,22 +104,20 @@ def answer_counts(rows: pa.Table, frequent: int) -> pa.Table:
     cuts = np.cumsum([len(a) for a in asked])[:-1]
     back = [total[p].tobytes() for p in np.split(place, cuts)]
     known = total > 0
-    ending = (distinct & _CODE).astype(np.int64)
     top = np.argsort(-total, kind="stable")[: frequent + 1]
     top = top[known[top]]
-    summary = [np.bincount(ending, total, ENDINGS), np.bincount(ending, known, ENDINGS)]
-    blocks = pa.array([*rows["block"].to_pylist(), None], pa.int32())
-    bucket = pa.array([*rows["bucket"].to_pylist(), rows["bucket"][0].as_py()], pa.int32())
     none = [None] * len(rows)
     return pa.table(
         [
-            blocks,
-            bucket,
-            pa.array([*back, None], pa.binary()),
-            pa.array([*none, np.concatenate(summary).astype(np.int64).tolist()], pa.list_(pa.int64())),
+            pa.array([*rows["block"].to_pylist(), None], pa.int32()),
+            pa.array([*rows["bucket"].to_pylist(), rows["bucket"][0].as_py()], pa.int32()),
+            pa.array([*back, total[known].tobytes()], pa.binary()),
+            pa.array([*none, distinct[known].tobytes()], pa.binary()),
+            pa.array([*none, int(total.sum())], pa.int64()),
+            pa.array([*none, int(known.sum())], pa.int64()),
             pa.array([*none, [{"key": int(k), "n": int(n)} for k, n in zip(distinct[top].view(np.int64), total[top])]], TOP),
         ],
-        ["block", "bucket", "counts", "endings", "top"],
+        ["block", "bucket", "counts", "keys", "tokens", "distinct", "top"],
     )
 
 
@@ -118,25 +125,18 @@ TOP = pa.list_(pa.struct([("key", pa.int64()), ("n", pa.int64())]))
 
 
 class Classes:
-    """The class of every word, and each class's tokens and distinct words in the training texts."""
+    """The class of every word and, for rare words, the cell below it."""
 
-    def __init__(self, shape: ModelShape, top: list[tuple[int, int]], endings: np.ndarray):
+    def __init__(self, shape: ModelShape, top: list[tuple[int, int]], tokens: int, distinct: int):
         counts = {np.int64(k).view(np.uint64): n for k, n in top}
-        ends = counts.pop(END, 0)
-        chosen = list(counts.items())[: shape.frequent]
+        self.ends = counts.pop(END, 0)
+        chosen = sorted(list(counts.items())[: shape.frequent])
         self.keys = np.array([k for k, _ in chosen], np.uint64)
-        own = np.array([n for _, n in chosen], np.int64)
-        order = np.argsort(self.keys)
-        self.keys, own = self.keys[order], own[order]
+        self.own = np.array([n for _, n in chosen], np.int64)
         self.rare = 1 + shape.frequent
-        tokens, distinct = endings.reshape(2, ENDINGS).copy()
-        self.tokens, self.distinct = int(tokens.sum()), int(distinct.sum())
-        code = (np.append(self.keys, END) & _CODE).astype(np.int64)
-        np.subtract.at(tokens, code, np.append(own, ends))
-        np.subtract.at(distinct, code, np.append(own, ends) > 0)
-        self.size = np.zeros(shape.classes)
-        self.size[0], self.size[1 : 1 + len(own)], self.size[self.rare :] = ends, own, tokens
-        self.rare_distinct = distinct
+        self.tokens, self.distinct = tokens, distinct
+        self.depth = tree_depth(distinct)
+        self.cells = ENDINGS << self.depth
 
     def of(self, keys: np.ndarray) -> np.ndarray:
         found = self.rare + (keys & _CODE).astype(np.int64)
@@ -145,11 +145,89 @@ class Classes:
             found = np.where(self.keys[place] == keys, 1 + place, found)
         return np.where(keys == END, 0, found)
 
-    def word_share(self, of: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """log10 of a word's probability within its class."""
-        code = np.maximum(of - self.rare, 0)
-        all_words = self.size[self.rare :] + self.rare_distinct + 1
-        return np.where(of >= self.rare, np.log10((counts + 1) / all_words[code]), 0.0)
+    def cell(self, keys: np.ndarray) -> np.ndarray:
+        """The cell of a rare word: its ending, then as many bits of its hash as there are forks."""
+        bits = keys // np.uint64(ENDINGS) % np.uint64(1 << self.depth)
+        return ((keys & _CODE) << np.uint64(self.depth) | bits).astype(np.int64)
+
+    def count_cells(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Tokens of each cell, then its distinct words."""
+        rare = self.of(keys) >= self.rare
+        cell = self.cell(keys[rare])
+        return np.concatenate([np.bincount(cell, counts[rare], self.cells), np.bincount(cell, minlength=self.cells)])
+
+    def sizes(self, shape: ModelShape, cell_tokens: np.ndarray) -> np.ndarray:
+        """Tokens of each class."""
+        size = np.zeros(shape.classes)
+        size[0], size[1 : 1 + len(self.own)] = self.ends, self.own
+        size[self.rare :] = cell_tokens.reshape(ENDINGS, -1).sum(axis=1)
+        return size
+
+
+class CellTrees:
+    """A binary tree for each ending; the context decides at every fork by a logistic unit.
+
+    The forks of a tree are numbered from 1, those below fork ``i`` are ``2i`` and ``2i + 1``. They
+    start with the shares that counts give. In a cell, a word has its count plus one. All words that
+    training texts lack stand beside the tree of their ending, as one more word seen once.
+    """
+
+    def __init__(self, shape: ModelShape, depth: int, cell_counts: np.ndarray):
+        tokens, distinct = cell_counts.reshape(2, -1)
+        self.depth, self.shape = depth, shape
+        self.mass = tokens + distinct
+        self.unseen = 1 / (1 + self.mass.reshape(ENDINGS, -1).sum(axis=1))
+        self.vectors = np.zeros((len(self.mass), shape.width), np.float32)
+        bias = np.zeros((ENDINGS, 1 << depth))
+        for level in range(depth):
+            below = self.mass.reshape(ENDINGS, 2 << level, -1).sum(axis=2) + 1e-9  # no way into empty cells
+            bias[:, 1 << level : 2 << level] = np.log(below[:, 1::2] / below[:, ::2])
+        self.bias = bias.ravel().astype(np.float32)
+
+    def forks(self, cells: np.ndarray):
+        """The fork of each word on every level, and 1 or -1 for the way it takes there."""
+        tree, leaf = cells >> self.depth << self.depth, cells % (1 << self.depth) + (1 << self.depth)
+        for level in range(self.depth):
+            down = self.depth - level
+            yield tree + (leaf >> down), (2 * (leaf >> down - 1 & 1) - 1).astype(np.float32)
+
+    def lean(self, fork: np.ndarray, hidden: np.ndarray) -> np.ndarray:
+        return np.einsum("ij,ij->i", hidden, self.vectors[fork]) + self.bias[fork]
+
+    def parameters(self) -> np.ndarray:
+        return np.concatenate([self.vectors.ravel(), self.bias])
+
+    def with_parameters(self, flat: np.ndarray) -> "CellTrees":
+        self.vectors = flat[: self.vectors.size].reshape(self.vectors.shape).astype(np.float32)
+        self.bias = flat[self.vectors.size :].astype(np.float32)
+        return self
+
+    def train(self, cells: np.ndarray, before: np.ndarray, network: "LogBilinear") -> None:
+        """One pass of Adagrad steps over the words in their given order."""
+        state = [np.full(x.shape, 1e-2, np.float32) for x in (self.vectors, self.bias)]
+        size = 8 * self.shape.batch
+        for at in range(0, len(cells), size):
+            past = network.predicted(before[:, at : at + size])
+            vectors, bias = np.zeros(self.vectors.shape), np.zeros(self.bias.shape)
+            for fork, way in self.forks(cells[at : at + size]):
+                miss = way / (1 + np.exp(np.clip(way * self.lean(fork, past), -30, 30)))
+                vectors += sums_by_class(fork, miss[:, None] * past, len(vectors))
+                bias += np.bincount(fork, miss, len(bias))
+            for value, step, seen in zip((self.vectors, self.bias), (vectors, bias), state):
+                step = (step / np.sqrt(len(past))).astype(np.float32)
+                seen += step * step
+                value += self.shape.rate * step / np.sqrt(seen)
+
+    def log10(self, cells: np.ndarray, counts: np.ndarray, before: np.ndarray, network: "LogBilinear") -> np.ndarray:
+        """log10 of a word's probability within its ending, after its context."""
+        unseen = self.unseen[cells >> self.depth]
+        found = np.log(np.maximum(1 - unseen, 1e-9) * (counts + 1) / np.maximum(self.mass[cells], 1))
+        size = 8 * self.shape.batch
+        for at in range(0, len(cells), size):
+            past = network.predicted(before[:, at : at + size])
+            for fork, way in self.forks(cells[at : at + size]):
+                found[at : at + size] -= np.log1p(np.exp(np.clip(-way * self.lean(fork, past), -30, 30)))
+        return np.where(counts > 0, found, np.log(unseen)) / np.log(10)
 
 
 class LogBilinear:
@@ -235,6 +313,21 @@ def contexts(classes: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarray:
     return np.stack([np.where(since >= j, np.roll(classes, j), 0) for j in range(1, size + 1)])
 
 
+def added(rows: DataFrame, parts: int) -> tuple[np.ndarray | None, int]:
+    """Sum the arrays in ``learned`` over all rows, and count the rows.
+
+    They are first added up in about as many groups as each group has rows.
+    """
+
+    def add(table: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(x) for x in table["learned"].to_pylist())
+        return pa.table([pa.array([len(table)], pa.int64()), pa.array([total.tobytes()], pa.binary())], ["n", "total"])
+
+    groups = rows.groupBy((F.col("block") % math.isqrt(parts)).alias("group"))
+    sums = groups.applyInArrow(add, "n bigint, total binary").collect()
+    return (sum(np.frombuffer(r["total"]) for r in sums) if sums else None), sum(r["n"] for r in sums)
+
+
 def score_documents(docs: DataFrame, training: Column, shape: ModelShape = ModelShape()) -> DataFrame:
     """Score every ``text`` with a model learned from the rows where ``training`` is true.
 
@@ -252,38 +345,46 @@ def score_documents(docs: DataFrame, training: Column, shape: ModelShape = Model
     asked = blocks.groupBy("block").applyInArrow(
         lambda t: ask_counts(t, parts), "block int, bucket int, keys binary, counts binary"
     )
-    summed = "block int, bucket int, counts binary, endings array<bigint>, top array<struct<key:bigint,n:bigint>>"
+    summed = (
+        "block int, bucket int, counts binary, keys binary, tokens bigint, distinct bigint, "
+        "top array<struct<key:bigint,n:bigint>>"
+    )
     told = stored(asked.groupBy("bucket").applyInArrow(lambda t: answer_counts(t, shape.frequent), summed), "word-counts")
 
     overall = told.where("block is null")
     common = overall.select(F.inline("top")).orderBy(F.desc("n"), "key").limit(shape.frequent + 1)
-    endings = np.zeros(2 * ENDINGS, np.int64)
-    for pos, n in overall.select(F.posexplode("endings").alias("pos", "n")).groupBy("pos").agg(F.sum("n")).collect():
-        endings[pos] = n
-    classes = Classes(shape, [(r["key"], r["n"]) for r in common.collect()], endings)
-    model = LogBilinear(shape, classes.size)
+    size = overall.agg(F.sum("tokens").alias("tokens"), F.sum("distinct").alias("distinct")).first()
+    classes = Classes(shape, [(r["key"], r["n"]) for r in common.collect()], size["tokens"] or 0, size["distinct"] or 0)
+
+    def count_cells(batches):
+        for batch in batches:
+            for bucket, keys, counts in zip(*(batch[k].to_pylist() for k in ("bucket", "keys", "counts"))):
+                found = classes.count_cells(np.frombuffer(keys, np.uint64), np.frombuffer(counts, np.int64))
+                yield pa.record_batch([pa.array([bucket], pa.int32()), pa.array([found.tobytes()], pa.binary())], ["block", "learned"])
+
+    found, _ = added(overall.select("bucket", "keys", "counts").mapInArrow(count_cells, "block int, learned binary"), parts)
+    cell_counts = np.zeros(2 * classes.cells) if found is None else found
+    model = LogBilinear(shape, classes.sizes(shape, cell_counts[: classes.cells]))
+    trees = CellTrees(shape, classes.depth, cell_counts)
 
     def fit(table: pa.Table) -> pa.Table:
         keys, bounds = token_keys(table["text"])
         of = classes.of(keys)
-        own = LogBilinear(shape, classes.size).with_parameters(start)
-        own.train(of, contexts(of, bounds, shape.context))
-        return pa.table([table["block"][:1], pa.array([own.parameters().tobytes()], pa.binary())], ["block", "learned"])
-
-    def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(x, np.float32).astype(float) for x in table["learned"].to_pylist())
-        return pa.table([pa.array([len(table)], pa.int64()), pa.array([total.tobytes()], pa.binary())], ["n", "total"])
-
-    # Parameters are added up in about as many groups as each group has blocks.
-    group = F.col("block") % math.isqrt(parts)
+        before = contexts(of, bounds, shape.context)
+        own, below = copy.deepcopy(model), copy.deepcopy(trees)
+        own.train(of, before)
+        rare = of >= classes.rare
+        below.train(classes.cell(keys[rare]), before[:, rare], own)
+        learned = np.concatenate([own.parameters(), below.parameters()]).astype(float)
+        return pa.table([table["block"][:1], pa.array([learned.tobytes()], pa.binary())], ["block", "learned"])
 
     for turn in range(shape.rounds):
-        start = model.parameters()
         part = blocks.where(F.col("train") & (F.col("block") % shape.rounds == turn))
-        learned = part.groupBy("block").applyInArrow(fit, "block int, learned binary")
-        sums = learned.groupBy(group.alias("group")).applyInArrow(add, "n bigint, total binary").collect()
-        if sums:
-            model.with_parameters(sum(np.frombuffer(r["total"]) for r in sums) / sum(r["n"] for r in sums))
+        total, learners = added(part.groupBy("block").applyInArrow(fit, "block int, learned binary"), parts)
+        if learners:
+            mean, own = total / learners, len(model.parameters())
+            model.with_parameters(mean[:own])
+            trees.with_parameters(mean[own:])
 
     def score(table: pa.Table, replies: pa.Table) -> pa.Table:
         keys, bounds = token_keys(table["text"])
@@ -295,7 +396,10 @@ def score_documents(docs: DataFrame, training: Column, shape: ModelShape = Model
         count = count[np.searchsorted(distinct, keys)]
         of = classes.of(keys)
         base = np.log10((count + 1) / (classes.tokens + classes.distinct + 1))
-        neural = model.log10(of, contexts(of, bounds, shape.context)) + classes.word_share(of, count)
+        before = contexts(of, bounds, shape.context)
+        neural = model.log10(of, before)
+        rare = of >= classes.rare
+        neural[rare] += trees.log10(classes.cell(keys[rare]), count[rare], before[:, rare], model)
         size = np.diff(bounds)
         columns = [np.add.reduceat(x, bounds[:-1]) for x in ((count > 0).astype(np.int64), base, neural)]
         total = np.full(len(size), classes.tokens)
