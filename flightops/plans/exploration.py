@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightops.operators import approx, lookups, prepare, profiling, rates
+from flightops.operators import approx, fairness, lookups, prepare, profiling, rates, rebooking
 from flightops.session import new_folder
 from flightops.sources.tables import FLIGHT_COLUMNS, require_columns, scan_limit, scan_table, table_from_folder
 
@@ -196,3 +196,13 @@ def run_approx_elapsed_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 def run_delay_cause_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minutes of arrival delay by cause, per carrier and year."""
     return rates.delay_cause_summary(flights(spark, data_dir))
+
+
+def run_adjusted_carrier_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancellations per carrier against those to be expected from its airports and months."""
+    return fairness.adjusted_carrier_rates(flights(spark, data_dir))
+
+
+def run_rebook_cancelled_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes from each cancelled flight to the next operated one on its route."""
+    return rebooking.rebooking_waits(flights(spark, data_dir))
