@@ -224,9 +224,10 @@ class CellTrees:
         found = np.log(np.maximum(1 - unseen, 1e-9) * (counts + 1) / np.maximum(self.mass[cells], 1))
         size = 8 * self.shape.batch
         for at in range(0, len(cells), size):
-            past = network.predicted(before[:, at : at + size])
+            past, rarity = network.predicted(before[:, at : at + size]), 1.0
             for fork, way in self.forks(cells[at : at + size]):
-                found[at : at + size] -= np.log1p(np.exp(np.clip(-way * self.lean(fork, past), -30, 30)))
+                rarity = rarity * (1 + np.exp(np.clip(-way * self.lean(fork, past), -30, 30)).astype(float))
+            found[at : at + size] -= np.log(rarity)
         return np.where(counts > 0, found, np.log(unseen)) / np.log(10)
 
 
@@ -286,13 +287,14 @@ class LogBilinear:
 
     def log10(self, classes: np.ndarray, before: np.ndarray) -> np.ndarray:
         """Normalised log10 probability of each class after its context, by batched products."""
-        found = np.empty(len(classes))
-        for at in range(0, len(classes), 4096):
-            own = classes[at : at + 4096]
-            logits = self.predicted(before[:, at : at + 4096]) @ self.target.T + self.bias
-            top = logits.max(axis=1)
+        found, size = np.empty(len(classes)), 512  # a batch of logits fits the processor's cache
+        for at in range(0, len(classes), size):
+            own = classes[at : at + size]
+            logits = self.predicted(before[:, at : at + size]) @ self.target.T
+            logits += self.bias
+            logits -= logits.max(axis=1, keepdims=True)
             true = logits[np.arange(len(own)), own]
-            found[at : at + 4096] = true - top - np.log(np.exp(logits - top[:, None]).sum(axis=1))
+            found[at : at + size] = true - np.log(np.exp(logits, out=logits).sum(axis=1))
         return found / np.log(10)
 
 
