@@ -2,8 +2,9 @@
 
 Documents with equal shingle sets are merged first. The rest meet through rare shingles: in any fixed
 order of all shingles, two similar sets share one of their first few, and with the rarest first, most
-of those stand in no other document. Documents that share one form clusters, which are small unless
-there are very many near copies. Inside a cluster a T-occurrence search finds every similar pair: the
+of those stand in no other document. Documents that share one are compared by short sketches, which tell
+most unlike ones apart. The others form clusters, which are small unless there are very many near
+copies. Inside a cluster a T-occurrence search finds every similar pair: the
 shorter inverted lists of a set's shingles are merged, the longest are only probed for the documents
 that still can reach the needed overlap.
 """
@@ -27,6 +28,10 @@ from flightops.operators.lookups import bounded_broadcast
 CHUNK_SHINGLES = 1 << 20
 # Shingles in more documents than this count as equally common.
 COMMON = 1000
+# Bytes of a set's sketch.
+SKETCH = 64
+# Sets with one key that are compared by their sketches. If there are more, all of them form a cluster.
+COMPARED = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -41,10 +46,10 @@ class Similarity:
         length = size - -(-self.percent * size // 100) + 1
         return np.where(100 * size >= self.percent * (size + 1), length, 0)
 
-    def size_class(self, size: np.ndarray) -> np.ndarray:
-        """Classes of set sizes. Sets whose sizes let them be similar are in the same or the next one."""
-        width = np.log(100 / self.percent) * (1 + 1e-9) if self.percent < 100 else np.inf
-        return (np.log(np.maximum(size, 1)) / width).astype(np.int64)
+    def possible(self, size: np.ndarray, other: np.ndarray, differ: np.ndarray) -> np.ndarray:
+        """Whether sets of these sizes can be similar if ``differ`` shingles or more are in only one of them."""
+        differ = np.maximum(differ, np.abs(size - other))
+        return (100 + self.percent) * differ <= (100 - self.percent) * (size + other)
 
     @property
     def counted(self) -> np.uint64:
@@ -77,13 +82,24 @@ def set_sums(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.array((total[1:] - total[:-1]).view(np.int64))
 
 
+def sketches(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """A row of bits for each set, in which every shingle flips one.
+
+    Two sets have at least as many shingles apart as their sketches have different bits.
+    """
+    bits, rows = 8 * SKETCH, len(bounds) - 1
+    place = np.repeat(np.arange(rows) * bits, np.diff(bounds)) + (mix(values) % np.uint64(bits)).astype(np.int64)
+    odd = np.bincount(place, minlength=rows * bits) % 2 == 1
+    return pa.FixedSizeBinaryArray.from_buffers(pa.binary(SKETCH), rows, [None, pa.py_buffer(np.packbits(odd))]).cast(pa.binary())
+
+
 def describe_texts(texts: pa.Array, rule: Similarity) -> pa.Array:
-    """Number of shingles and a 128-bit print of the set."""
-    names = ["n", "s1", "s2"]
-    made = [pa.array([], pa.struct([(c, pa.int64()) for c in names]))]
+    """Number of shingles, a 128-bit print of the set and its sketch."""
+    names = ["n", "s1", "s2", "sketch"]
+    made = [pa.array([], pa.struct([*((c, pa.int64()) for c in names[:3]), ("sketch", pa.binary())]))]
     for data, offsets in pieces(texts):
         sets, bounds = shingle_sets(data, offsets, rule.words)
-        columns = [pa.array(np.diff(bounds)), set_sums(mix(sets), bounds), set_sums(mix(~sets), bounds)]
+        columns = [pa.array(np.diff(bounds)), set_sums(mix(sets), bounds), set_sums(mix(~sets), bounds), sketches(sets, bounds)]
         made.append(pa.StructArray.from_arrays(columns, names))
     return pa.concat_arrays(made)
 
@@ -91,11 +107,10 @@ def describe_texts(texts: pa.Array, rule: Similarity) -> pa.Array:
 def first_shingles(texts: pa.Array, rule: Similarity) -> pa.Array:
     """The shingles of each set that may be in its prefix, and how many of them are too many.
 
-    Which ones are, depends on how many documents have them. ``node`` is half of the set's print and
-    ``size`` the class of its size.
+    Which ones are, depends on how many documents have them. ``node`` is half of the set's print.
     """
-    names = ["node", "spare", "size", "keys"]
-    made = [pa.array([], pa.struct(zip(names, [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64())])))]
+    names = ["node", "spare", "keys"]
+    made = [pa.array([], pa.struct(zip(names, [pa.int64(), pa.int64(), pa.list_(pa.int64())])))]
     for data, offsets in pieces(texts):
         sets, bounds = shingle_sets(data, offsets, rule.words)
         size = np.diff(bounds)
@@ -104,19 +119,19 @@ def first_shingles(texts: pa.Array, rule: Similarity) -> pa.Array:
         taken = np.where(prefix > 0, np.maximum(prefix, counted), 0)
         keys = sets[np.arange(len(sets)) - np.repeat(bounds[:-1], size) < np.repeat(taken, size)]
         listed = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *taken]), pa.int32()), pa.array(keys.view(np.int64)))
-        columns = [set_sums(mix(sets), bounds), pa.array(taken - prefix), pa.array(rule.size_class(size)), listed]
+        columns = [set_sums(mix(sets), bounds), pa.array(taken - prefix), listed]
         made.append(pa.StructArray.from_arrays(columns, names))
     return pa.concat_arrays(made)
 
 
 def shared_keys(batches):
-    """Stream sorted rows ``key``, ``node``, ``spare``, ``size`` and keep keys that several nodes have.
+    """Stream sorted rows ``key``, ``node``, ``spare`` and keep keys that several nodes have.
 
     Adds the number of nodes, ``COMMON`` at most. The first and last keys of a task may go on in
     another one: their rows all stay, and each is also returned without a node.
     """
-    names = ["key", "node", "spare", "size"]
-    held = [np.zeros(0, np.int64)] * 4
+    names = ["key", "node", "spare"]
+    held = [np.zeros(0, np.int64)] * 3
     first = full = None
     for batch in chain(batches, [None]):
         if batch is not None:
@@ -145,73 +160,97 @@ def shared_keys(batches):
         if batch is None:
             ends = pa.array(np.unique([first, key[-1]]))
             none = pa.nulls(len(ends), pa.int64())
-            yield pa.RecordBatch.from_arrays([ends, none, none, none, none], [*names, "count"])
+            yield pa.RecordBatch.from_arrays([ends, none, none, none], [*names, "count"])
 
 
 def prefix_keys(docs: DataFrame, rule: Similarity) -> DataFrame:
-    """Rows ``key``, ``node``: the shingles in the prefix of each set that other sets have too.
-
-    A key also stands for a class of set sizes, and every set is in two of them. So sets that are too
-    unlike in size don't meet, and unlike documents seldom chain together.
-    """
-    kind = "struct<node:bigint,spare:bigint,size:bigint,keys:array<bigint>>"
+    """Rows ``key``, ``node``: the shingles in the prefix of each set that other sets have too."""
+    kind = "struct<node:bigint,spare:bigint,keys:array<bigint>>"
     found = F.arrow_udf(lambda t: first_shingles(t, rule), kind)
     rows = docs.select(found("text").alias("set")).select(
-        F.explode("set.keys").alias("key"), "set.node", "set.spare", "set.size"
+        F.explode("set.keys").alias("key"), "set.node", "set.spare"
     )
     rows = rows.repartitionByRange("key", "node").sortWithinPartitions("key", "node")
-    shared = stored(rows.mapInArrow(shared_keys, "key long, node long, spare long, size long, count long"), "shared-shingles")
+    shared = stored(rows.mapInArrow(shared_keys, "key long, node long, spare long, count long"), "shared-shingles")
     # Two rows for each task at most.
     split = shared.where("node is null").groupBy("key").count().where("count > 1").select("key", F.lit(True).alias("split"))
     shared = shared.where("node is not null").join(F.broadcast(split), "key", "left")
     shared = shared.withColumn("count", F.when(F.col("split"), COMMON).otherwise(F.col("count"))).where("count > 1")
     own = Window.partitionBy("node")
     ranked = shared.select(
-        "key", "node", "spare", "size", F.row_number().over(own.orderBy("count", "key")).alias("rank"), F.count("key").over(own).alias("n")
+        "key", "node", "spare", F.row_number().over(own.orderBy("count", "key")).alias("rank"), F.count("key").over(own).alias("n")
     )
-    sizes = F.explode(F.array(F.col("size"), F.col("size") + 1)).alias("size")
-    return ranked.where("rank <= n - spare").select("key", "node", sizes).select(F.xxhash64("key", "size").alias("key"), "node")
-
-
-def link_equal_keys(rows: DataFrame) -> DataFrame:
-    """Links ``a``-``b`` that connect all nodes with the same key.
-
-    Rows are dealt out by ranges of key and node, so a key that very many rows have is spread over
-    tasks. Each task streams its sorted rows and links a node to the first one with its key. The
-    first and last keys of all tasks are then linked with each other.
+    return ranked.where("rank <= n - spare").select("key", "node")
+
+
+def link_possible(keys: np.ndarray, sizes: np.ndarray, sketch: np.ndarray, rule: Similarity) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect all rows with the same key whose sketches let them be similar. Rows go by key."""
+
+    def possible(a, b):
+        differ = np.bitwise_count(sketch[a] ^ sketch[b]).sum(axis=1, dtype=np.int64)
+        return rule.possible(sizes[a], sizes[b], differ)
+
+    begins = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    length = np.diff(np.append(begins, len(keys)))
+    few = np.repeat(length <= 8, length)
+    ones, others = [], []
+    for apart in range(1, 8):
+        a = np.flatnonzero((keys[apart:] == keys[:-apart]) & few[apart:])
+        a = a[possible(a, a + apart)]
+        ones.append(a)
+        others.append(a + apart)
+    for begin, n in zip(begins[length > 8], length[length > 8]):
+        # Whatever is linked leaves the rest, so large groups of near copies are soon done.
+        rest, found = np.arange(begin, begin + n), []
+        while len(rest):
+            if not found:
+                found, rest = [rest[0]], rest[1:]
+            one = found.pop()
+            near = possible(slice(one, one + 1), rest)
+            if near.any():
+                others.append(rest[near])
+                ones.append(np.full(len(others[-1]), one))
+                found += others[-1].tolist()
+                rest = rest[~near]
+    return np.concatenate(ones), np.concatenate(others)
+
+
+def link_equal_keys(rows: DataFrame, rule: Similarity) -> DataFrame:
+    """Links ``a``-``b`` that connect all nodes with the same key that can be similar.
+
+    ``rows`` has ``key``, ``node``, and the size ``n`` and ``sketch`` of the node's set. A task holds the
+    rows of one key, ``COMPARED`` at most. Where a key has more, all its nodes are linked to the first.
     """
 
+    def links(table, common):
+        key, node, n = (table[c].to_numpy() for c in ("key", "node", "n"))
+        sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(len(key), -1)
+        whole = int(np.searchsorted(key, common, "right")) if common is not None else 0
+        a, b = link_possible(key[whole:], n[whole:], sketch[whole:], rule) if whole < len(key) else (key[:0], key[:0])
+        ends = [np.append(np.repeat(node[:1], whole), node[whole:][a]), np.append(node[:whole], node[whole:][b])]
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in ends], ["a", "b"])
+
     def stream(batches):
-        key = node = None
-        part = []
-        for batch in batches:
-            if not batch.num_rows:
+        held, common = [], None
+        for batch in chain(batches, [None]):
+            if batch is not None and batch.num_rows:
+                held.append(batch)
+            if not held or (batch is not None and not batch.num_rows):
                 continue
-            keys, nodes = (batch[c].to_numpy() for c in ("key", "node"))
-            new = np.concatenate([[key is None or keys[0] != key], keys[1:] != keys[:-1]])
-            heads = nodes.copy()
-            if not new[0]:
-                heads[0] = node
-            place = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
-            heads = heads[place]
-            linked = heads != nodes
-            if key is None:
-                part.append((keys[0], nodes[0]))
-            key, node = keys[-1], heads[-1]
-            none = pa.nulls(int(linked.sum()), pa.int64())
-            yield pa.RecordBatch.from_arrays([none, pa.array(heads[linked]), pa.array(nodes[linked])], ["key", "a", "b"])
-        if key is not None:
-            part.append((key, node))
-            ends = [pa.array([p[k] for p in part], pa.int64()) for k in (0, 1, 1)]
-            yield pa.RecordBatch.from_arrays(ends, ["key", "a", "b"])
-
-    sorted_rows = rows.repartitionByRange("key", "node").sortWithinPartitions("key", "node")
-    found = stored(sorted_rows.mapInArrow(stream, "key bigint, a bigint, b bigint").distinct(), "equal-keys")
-    # Two rows for each task at most.
-    ends = found.where("key is not null")
-    before = F.lag("a").over(Window.partitionBy("key").orderBy("a"))
-    across = ends.select(before.alias("a"), "b").where("a is not null and a != b")
-    return found.where("key is null").select("a", "b").union(across)
+            first, last = held[0]["key"][0].as_py(), held[-1]["key"][-1].as_py()
+            if batch is not None and first == last:
+                if sum(b.num_rows for b in held) > COMPARED:
+                    common = first
+                    yield links(pa.Table.from_batches(held), common)
+                    held = [held[0].slice(0, 1)]
+                continue
+            table = pa.Table.from_batches(held)
+            end = table.num_rows if batch is None else int(np.searchsorted(table["key"].to_numpy(), last))
+            yield links(table.slice(0, end), common if common == first else None)
+            held = table.slice(end).to_batches()
+
+    sorted_rows = rows.repartition("key").sortWithinPartitions("key")
+    return stored(sorted_rows.mapInArrow(stream, "a bigint, b bigint").where("a != b").distinct(), "equal-keys")
 
 
 class InvertedIndex:
@@ -291,15 +330,16 @@ def group_rows(docs: DataFrame, rule: Similarity) -> DataFrame:
 
     ``group`` tells groups apart, whatever ids their rows have. It is null for texts without words.
     """
-    describe = F.arrow_udf(lambda t: describe_texts(t, rule), "struct<n:bigint,s1:bigint,s2:bigint>")
+    describe = F.arrow_udf(lambda t: describe_texts(t, rule), "struct<n:bigint,s1:bigint,s2:bigint,sketch:binary>")
     rows = docs.select("doc_id", *row_key(), describe("text").alias("set"))
     rows = stored(rows.select("doc_id", "k1", "k2", "set.*"), "shingle-sets")
 
     classes = rows.where("n > 0").groupBy("s1", "s2").agg(
-        F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("least"), F.min(F.struct("k1", "k2")).alias("one"), F.max("n").alias("n")
+        F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("least"), F.min(F.struct("k1", "k2")).alias("one"), F.max("n").alias("n"), F.first("sketch").alias("sketch")
     )
     classes = stored(classes, "shingle-classes")
-    clusters = connected_components(link_equal_keys(prefix_keys(docs, rule)))
+    sketched = classes.select(F.col("s1").alias("node"), "n", "sketch")
+    clusters = connected_components(link_equal_keys(prefix_keys(docs, rule).join(sketched, "node"), rule))
 
     # One text for each class in a cluster. Large clusters are searched chunk against chunk, small
     # ones share a search.

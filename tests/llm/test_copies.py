@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from flightops.llm.components import connected_components
 from flightops.llm.decontaminate import find_passages, remove_contaminated
+from flightops.llm.corpus import stored
 from flightops.llm.jaccard_join import similar_documents
 from flightops.llm.substring_dedup import Block, remove_repeated_strings
 from flightops.llm.suffixes import DEPTH, suffix_order
@@ -93,6 +94,38 @@ def test_large_cluster_is_searched_in_chunks(spark, monkeypatch):
     assert got == plain.similar(texts, 85)
 
 
+def test_unlike_documents_that_chain_together_are_not_searched(spark, monkeypatch):
+    draw = random.Random(6)
+    parts = [" ".join(words(draw, 12, 10**6)) for _ in range(41)]
+    texts = {k: " ".join([parts[k], *words(draw, 80, 10**6), parts[k + 1]]) for k in range(40)}
+    texts |= {k: f"{texts[k - 50]} more" for k in range(50, 53)}
+    searched = []
+
+    def spy(df, purpose):
+        kept = stored(df, purpose)
+        searched.extend([kept.count()] if purpose == "cluster-members" else [])
+        return kept
+
+    monkeypatch.setattr("flightops.llm.jaccard_join.stored", spy)
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in similar_documents(spark.createDataFrame(list(texts.items()), DOCS), 80, 3).collect()}
+    assert got == plain.similar(texts, 80) and searched == [6]
+
+
+@pytest.mark.parametrize("compared", [5, 1000])
+def test_links_of_very_common_keys_lose_no_similar_sets(spark, monkeypatch, compared):
+    draw = random.Random(8)
+    base = words(draw, 60)
+    texts = {k: " ".join([*base[: 40 + k % 20], *words(draw, 2)]) for k in range(60)}
+    monkeypatch.setattr("flightops.llm.jaccard_join.COMPARED", compared)
+    docs = spark.createDataFrame(list(texts.items()), DOCS)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 4)
+    try:
+        got = {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in similar_documents(docs, 85, 3).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert got == plain.similar(texts, 85)
+
+
 def test_similar_documents_with_repeated_and_null_ids(spark):
     docs = spark.createDataFrame([(4, "a b c d"), (4, "a b c d"), (None, "A b c  d"), (None, None), (2, "x")], DOCS)
     rows = similar_documents(docs).collect()
