@@ -9,7 +9,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from flightops.model import dataset, evaluation
-from flightops.model.boosted import CancellationModel, feature_stages, fit_classifier
+from flightops.model.boosted import CancellationModel, feature_matrix, feature_stages, fit_classifier
 from flightops.model.encoding import category_index, fit_encoding
 from flightops.model.scaling import scale_vector, scaling_factors
 from flightops.model.stump import fit_stump
@@ -30,6 +30,21 @@ def test_fitted_vocabulary_equals_category_index(spark):
     assert a == b
 
 
+def test_many_codes_spread_training_rows_over_more_partitions(spark):
+    """Trees keep a value for every slot of every row, so wide rows need more partitions."""
+    rows = spark.range(24_000).select(
+        F.lit("AA").alias("uniquecarrier"),
+        *[F.concat(F.lit("X"), F.col("id") % 6000).alias(c) for c in ("origin", "dest")],
+        (F.col("id") % 52 + 1).alias("week"),
+        (F.col("id") % 24).alias("hour"),
+        (F.col("id") % 2).alias("cancelled"),
+    )
+    _, matrix = feature_matrix(rows, rows)
+    sizes = [r["count"] for r in matrix.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 24_000
+    assert max(sizes) * 12_003 * 4 < 120_000_000
+
+
 def test_stump_equals_one_mllib_tree(spark):
     """One depth-1 tree of MLlib's boosting gives the same two leaf probabilities."""
     rows = split_rows(spark, "sf0.01")
