@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from flightops.functions import flight_date
 
 CODES = ("uniquecarrier", "origin", "dest")
+# Most hashes of repeated rows that are sent to every executor.
+REPEATED_HASH_LIMIT = 2_000_000
 
 
 def repaired_code(name: str) -> Column:
@@ -32,17 +34,32 @@ def unusable_flights(raw: DataFrame, label: str = "cancelled") -> DataFrame:
     return raw.withColumn("reasons", faults(label)).where(F.size("reasons") > 0)
 
 
-def curate_flights(raw: DataFrame, label: str = "cancelled") -> DataFrame:
+def curate_flights(raw: DataFrame, label: str = "cancelled", max_hashes: int = REPEATED_HASH_LIMIT) -> DataFrame:
     """Usable flights with repaired codes and ``fl_date``, each once.
 
     Rows that are equal in every column after the repair are one flight, sent again; rows that
-    differ anywhere are different flights. Curating the result again changes nothing. Copies are
-    merged within each task first, so a record sent very often does not fill one task.
+    differ anywhere are different flights. Curating the result again changes nothing.
+
+    Hashes of the rows are counted first. Rows whose hash occurs once stay where they are; only the
+    others are exchanged and compared in full. When more than ``max_hashes`` hashes repeat, all rows
+    are. Copies are merged within each task first, so a record sent very often does not fill one task.
     """
     columns = [c for c in raw.columns if c != "fl_date"]
-    usable = raw.where(F.size(faults(label)) == 0)
     repaired = [repaired_code(c).alias(c) if c in CODES else F.col(f"`{c}`") for c in columns]
-    return usable.select(flight_date().alias("fl_date"), *repaired).distinct()
+
+    def usable(rows: DataFrame) -> DataFrame:
+        return rows.where(F.size(faults(label)) == 0).select(flight_date().alias("fl_date"), *repaired)
+
+    # Rows that are equal after the repair have equal hashes; the reverse need not hold.
+    row_hash = F.xxhash64(*[F.upper(F.trim(c)) if c in CODES else F.col(f"`{c}`") for c in columns])
+    hashed = raw.withColumn("_hash", row_hash)
+    repeated = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_hash")
+    hashes = repeated.limit(max_hashes + 1).toArrow()
+    if hashes.num_rows > max_hashes:
+        return usable(raw).distinct()
+    repeated = F.broadcast(raw.sparkSession.createDataFrame(hashes))
+    once = usable(hashed.join(repeated, "_hash", "left_anti"))
+    return once.unionAll(usable(hashed.join(repeated, "_hash", "left_semi")).distinct())
 
 
 # Reference statement in DuckDB's SQL dialect over a view named ``flights``, for testing.

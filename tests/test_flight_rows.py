@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from flightops.operators.curation import curate_flights
 from flightops.operators.fairness import adjusted_carrier_rates
 from flightops.operators.rebooking import rebooking_waits
 from flightops.plans.exploration import run_rate_by_carrier
@@ -79,3 +80,18 @@ def test_curated_table_replaces_the_raw_one(spark, tmp_path, capsys):
     assert again.columns == clean.columns and as_multiset(again.collect()) == as_multiset(clean.collect())
     assert [(r.count_total, r.count_cancelled) for r in run_rate_by_carrier(spark, f"{tmp_path}/clean").collect()] == [(2, 1)]
     assert run_prepare_training_set(spark, f"{tmp_path}/clean").where("cancelled = 1").count() == 1
+
+
+def test_only_repeated_flights_are_exchanged_in_full(spark, tmp_path):
+    rows = [(2012, 1, 1, "AA", n, "XXX", "YYY", 900, 0) for n in range(500)]
+    sent_again = [(2012, 1, 1, " aa", 7, "xxx", "YYY ", 900, 0)] * 3
+    spark.createDataFrame(rows + sent_again, FLIGHTS).write.parquet(f"{tmp_path}/flights")
+    raw = spark.read.parquet(f"{tmp_path}/flights")
+    curated = curate_flights(raw)
+    assert as_multiset(r[1:] for r in curated.collect()) == as_multiset(rows)
+    assert as_multiset(curate_flights(raw, max_hashes=0).collect()) == as_multiset(curated.collect())
+
+    plan = curated._jdf.queryExecution().optimizedPlan()
+    assert plan.nodeName() == "Union"
+    kinds = [[n for n in ("Aggregate", "LeftAnti", "LeftSemi") if n in plan.children().apply(k).toString()] for k in (0, 1)]
+    assert kinds == [["LeftAnti"], ["Aggregate", "LeftSemi"]]
